@@ -1,0 +1 @@
+"""Incremental jobs over arriving exchange files (filled in by wattgrid.streaming)."""
