@@ -69,23 +69,27 @@ def decide_slots(slots: DataFrame) -> DataFrame:
     def of_type(t: str) -> Column:
         return F.filter(e, lambda x: x["type"] == t)
 
+    # Most slots hold a single report; the array work only runs for contested ones.
+    contested = F.col("n") > 1
     typed = slots.select(*SLOT_KEY, "n", e.alias("entries"),
-                         of_type("P5D").alias("_p5"), of_type("F5D").alias("_f5"),
-                         of_type("P1D").alias("_p1"), of_type("A5D").alias("_a5"))
+                         *[F.when(contested, of_type(t)).alias(a) for t, a in
+                           (("P5D", "_p5"), ("F5D", "_f5"), ("P1D", "_p1"), ("A5D", "_a5"))])
     first_in = F.get(e, 0)["energy_in"]
     picks = typed.select(
         *SLOT_KEY, "n", "_p5", "_f5", "_p1", "_a5",
         F.size("_p5").alias("_np5"), F.size("_f5").alias("_nf5"),
         F.size("_p1").alias("_np1"), F.size("_a5").alias("_na5"),
         first_in.alias("_first"),
-        ((F.size(F.filter(e, lambda x: x["energy_in"].isNull())) == 0)
-         & (F.size(F.filter(e, lambda x: x["energy_in"] != first_in)) == 0)).alias("_equal"),
-        _ranked_value(F.col("_f5")).alias("_vf5"),
-        _ranked_value(F.col("_p1")).alias("_vp1"))
+        F.when(contested, (F.size(F.filter(e, lambda x: x["energy_in"].isNull())) == 0)
+               & (F.size(F.filter(e, lambda x: x["energy_in"] != first_in)) == 0)).alias("_equal"),
+        F.when(contested, _ranked_value(F.col("_f5"))).alias("_vf5"),
+        F.when(contested, _ranked_value(F.col("_p1"))).alias("_vp1"))
     picks = picks.select(
         "*",
-        F.size(F.filter("_f5", lambda x: x["energy_in"] == F.col("_vf5"))).alias("_ef5"),
-        F.size(F.filter("_p1", lambda x: x["energy_in"] == F.col("_vp1"))).alias("_ep1"))
+        F.when(contested, F.size(F.filter("_f5", lambda x: x["energy_in"] == F.col("_vf5"))))
+        .alias("_ef5"),
+        F.when(contested, F.size(F.filter("_p1", lambda x: x["energy_in"] == F.col("_vp1"))))
+        .alias("_ep1"))
     c = F.col
     value = (F.when(c("n") == 1, c("_first"))
              .when(c("_np5") == 1, F.get(c("_p5"), 0)["energy_in"])
