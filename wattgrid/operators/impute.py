@@ -4,7 +4,7 @@ A gap takes the nearest observed values a whole number of weeks earlier and late
 On a gap-free grid those are simply the previous and next non-null values among the
 rows of the same meter, weekday and hour, so the search is two running windows
 partitioned by (id, hour of week): 168 partitions per meter, never one per meter.
-The meter mean used as a last resort travels with the per-meter grid bounds, so no
+The meter mean used as a last resort travels with the generated grid hours, so no
 join back to a per-meter table is needed.
 """
 
@@ -18,12 +18,20 @@ from wattgrid.functions.times import hour_of_week, summer_flag
 
 
 def times_by_hour(resolved: DataFrame) -> DataFrame:
-    """Per (id, dt) of the reconciled rows: copies, distinct values and the extremes."""
-    return (resolved.groupBy("id", "dt")
-            .agg(F.count(F.lit(1)).alias("copies"),
-                 F.count_distinct("kWh").alias("n_values"),
-                 F.min("kWh").alias("min_kwh"),
-                 F.max("kWh").alias("max_kwh")))
+    """Per (id, dt) of the reconciled rows: copies, distinct values and the extremes.
+
+    Reconciled rows are unique per (id, dt, summer flag) and the flag is 0 or 1, so an
+    hour holds at most two rows and its distinct non-null values follow from the
+    minimum and maximum; this keeps the aggregate a single partial hash aggregate
+    instead of a two-shuffle distinct count.
+    """
+    per = (resolved.groupBy("id", "dt")
+           .agg(F.count(F.lit(1)).alias("copies"),
+                F.min("kWh").alias("min_kwh"),
+                F.max("kWh").alias("max_kwh")))
+    n_values = (F.when(F.col("min_kwh").isNull(), F.lit(0))
+                .when(F.col("min_kwh") == F.col("max_kwh"), F.lit(1)).otherwise(F.lit(2)))
+    return per.withColumn("n_values", n_values.cast("long"))
 
 
 def count_repeated_times(resolved: DataFrame) -> DataFrame:
@@ -49,11 +57,16 @@ def surviving_hours(resolved: DataFrame) -> DataFrame:
             .select("id", "dt", F.col("max_kwh").alias("kWh")))
 
 
+def _on_the_hour(dt) -> "F.Column":
+    return (F.minute(dt) == 0) & (F.second(dt) == 0)
+
+
 def _grid_bounds(survivors: DataFrame) -> DataFrame:
+    on_grid = _on_the_hour(F.col("dt"))
     return (survivors.groupBy("id")
             .agg(F.min("dt").alias("lo"), F.max("dt").alias("hi"),
-                 F.sum("kWh").alias("_sum"),
-                 F.count("kWh").alias("_n")))
+                 F.sum(F.when(on_grid, F.col("kWh"))).alias("_sum"),
+                 F.count(F.when(on_grid, F.col("kWh"))).alias("_n")))
 
 
 def _explode_hours(bounds: DataFrame) -> DataFrame:
@@ -71,21 +84,37 @@ def _explode_hours(bounds: DataFrame) -> DataFrame:
 
 
 def hourly_grid(resolved: DataFrame) -> DataFrame:
-    """Grid rows (id, dt, kWh, _how, _mean) partitioned by (id, hour of week).
-
-    ``_mean`` is the meter's mean of non-null surviving values, ``_how`` the hour of
-    week; both sides of the grid join are laid out by (id, _how) so that the
-    imputation windows reuse that partitioning.
+    """Grid rows (id, dt, kWh, _how, _mean, _p, _f), one per meter and grid hour.
+
+    Generated grid hours and observed hours are unioned rather than joined, and every
+    later step is a window over (id, hour of week), so the whole regularization and
+    the neighbour search share a single shuffle.  Within a partition rows are ordered
+    by (dt, kind) with observations before generated hours; a generated hour right
+    after an observation of the same time is a duplicate and is dropped.  ``_p`` and
+    ``_f`` are the nearest non-null observed values a whole number of weeks earlier
+    and later; ``_mean`` the meter's mean of non-null grid values.
     """
     survivors = surviving_hours(resolved)
-    grid = _explode_hours(_grid_bounds(survivors))
-    mean = F.col("_sum") / F.col("_n")
-    grid = grid.select("id", "dt", hour_of_week(F.col("dt")).alias("_how"),
-                       F.when(F.col("_n") > 0, mean).alias("_mean"))
-    obs = survivors.select("id", "dt", hour_of_week(F.col("dt")).alias("_how"), "kWh")
-    grid = grid.repartition("id", "_how")
-    obs = obs.repartition("id", "_how")
-    return grid.join(obs, ["id", "_how", "dt"], "left")
+    bounds = _grid_bounds(survivors)
+    mean = F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n"))
+    generated = _explode_hours(bounds).select(
+        "id", "dt", F.lit(None).cast("double").alias("kWh"), F.lit(1).alias("_kind"),
+        mean.alias("_mean"))
+    observed = survivors.filter(_on_the_hour(F.col("dt"))).select(
+        "id", "dt", "kWh", F.lit(0).alias("_kind"), F.lit(None).cast("double").alias("_mean"))
+    rows = generated.unionByName(observed).withColumn("_how", hour_of_week(F.col("dt")))
+    part = Window.partitionBy("id", "_how")
+    asc = part.orderBy("dt", "_kind")
+    desc = part.orderBy(F.col("dt").desc(), F.col("_kind").desc())
+    before = asc.rowsBetween(Window.unboundedPreceding, -1)
+    after = desc.rowsBetween(Window.unboundedPreceding, -1)
+    flagged = rows.select(
+        "id", "dt", "kWh", "_how", "_kind",
+        F.max("_mean").over(part).alias("_mean"),
+        F.coalesce(F.lag("dt").over(asc) == F.col("dt"), F.lit(False)).alias("_dup"),
+        F.last("kWh", ignorenulls=True).over(before).alias("_p"),
+        F.last("kWh", ignorenulls=True).over(after).alias("_f"))
+    return flagged.filter(~(F.col("_dup") & (F.col("_kind") == 1))).drop("_dup", "_kind")
 
 
 def complete_hourly_grid(resolved: DataFrame) -> DataFrame:
@@ -102,22 +131,15 @@ def impute_series(resolved: DataFrame) -> DataFrame:
     to 3 decimals.  Imputed values never feed other gaps.
     """
     grid = hourly_grid(resolved)
-    past = (Window.partitionBy("id", "_how").orderBy("dt")
-            .rowsBetween(Window.unboundedPreceding, -1))
-    future = (Window.partitionBy("id", "_how").orderBy(F.col("dt").desc())
-              .rowsBetween(Window.unboundedPreceding, -1))
-    p = F.last("kWh", ignorenulls=True).over(past)
-    f = F.last("kWh", ignorenulls=True).over(future)
-    with_nb = grid.select("id", "dt", "kWh", "_mean", p.alias("_p"), f.alias("_f"))
     filled = (F.when(F.col("kWh").isNotNull(), F.col("kWh"))
               .when(F.col("_p").isNotNull() & F.col("_f").isNotNull(),
                     round_half_even((F.col("_p") + F.col("_f")) / 2, 3))
               .when(F.col("_p").isNotNull(), F.col("_p"))
               .when(F.col("_f").isNotNull(), F.col("_f"))
               .otherwise(round_half_even(F.col("_mean"), 3)))
-    return with_nb.select("id", "dt", summer_flag(F.col("dt")).alias("fl"),
-                          filled.alias("kWh"),
-                          F.col("kWh").isNull().cast("int").alias("imp"))
+    return grid.select("id", "dt", summer_flag(F.col("dt")).alias("fl"),
+                       filled.alias("kWh"),
+                       F.col("kWh").isNull().cast("int").alias("imp"))
 
 
 def imputation_stats(resolved: DataFrame, imputed: DataFrame) -> DataFrame:
