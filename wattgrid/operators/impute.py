@@ -99,9 +99,13 @@ def hourly_grid(resolved: DataFrame) -> DataFrame:
     mean = F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n"))
     generated = _explode_hours(bounds).select(
         "id", "dt", F.lit(None).cast("double").alias("kWh"), F.lit(1).alias("_kind"),
-        mean.alias("_mean"))
-    observed = survivors.filter(_on_the_hour(F.col("dt"))).select(
-        "id", "dt", "kWh", F.lit(0).alias("_kind"), F.lit(None).cast("double").alias("_mean"))
+        mean.alias("_mean"), F.lit(True).alias("_keep"))
+    # Off-grid observations are masked, not filtered: a filter here would be pushed
+    # below the shared aggregates and stop Spark from reusing them for both branches.
+    on_grid = _on_the_hour(F.col("dt"))
+    observed = survivors.select(
+        "id", "dt", F.when(on_grid, F.col("kWh")).alias("kWh"), F.lit(0).alias("_kind"),
+        F.lit(None).cast("double").alias("_mean"), on_grid.alias("_keep"))
     rows = generated.unionByName(observed).withColumn("_how", hour_of_week(F.col("dt")))
     part = Window.partitionBy("id", "_how")
     asc = part.orderBy("dt", "_kind")
@@ -109,12 +113,14 @@ def hourly_grid(resolved: DataFrame) -> DataFrame:
     before = asc.rowsBetween(Window.unboundedPreceding, -1)
     after = desc.rowsBetween(Window.unboundedPreceding, -1)
     flagged = rows.select(
-        "id", "dt", "kWh", "_how", "_kind",
-        F.max("_mean").over(part).alias("_mean"),
+        "id", "dt", "kWh", "_how", "_kind", "_keep",
+        F.max("_mean").over(asc.rowsBetween(Window.unboundedPreceding,
+                                            Window.unboundedFollowing)).alias("_mean"),
         F.coalesce(F.lag("dt").over(asc) == F.col("dt"), F.lit(False)).alias("_dup"),
         F.last("kWh", ignorenulls=True).over(before).alias("_p"),
         F.last("kWh", ignorenulls=True).over(after).alias("_f"))
-    return flagged.filter(~(F.col("_dup") & (F.col("_kind") == 1))).drop("_dup", "_kind")
+    return (flagged.filter(F.col("_keep") & ~(F.col("_dup") & (F.col("_kind") == 1)))
+            .drop("_dup", "_kind", "_keep"))
 
 
 def complete_hourly_grid(resolved: DataFrame) -> DataFrame:
