@@ -1,11 +1,11 @@
-"""Every query with reference SQL returns the same rows as DuckDB running it."""
+"""Every query with expected-result SQL returns the same rows as DuckDB running it."""
 
 import importlib
 
 import pytest
 
 from tests.compare import assert_same_rows
-from wattgrid.plans.oracle import reference_sql, reference_sql_names
+from wattgrid.plans.oracle import expected_sql, expected_sql_names
 
 MODULES = ["wattgrid.plans.series", "wattgrid.plans.cohort", "wattgrid.plans.readings",
            "wattgrid.plans.analytics", "wattgrid.plans.delivery", "wattgrid.plans.exports"]
@@ -20,7 +20,7 @@ def job(name):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", reference_sql_names())
-def test_matches_reference_sql(spark, data_root, name, scale):
+@pytest.mark.parametrize("name", expected_sql_names())
+def test_matches_expected_sql(spark, data_root, name, scale):
     tables = f"{data_root}/{scale}"
-    assert_same_rows(job(name)(spark, tables), tables, reference_sql(name))
+    assert_same_rows(job(name)(spark, tables), tables, expected_sql(name))

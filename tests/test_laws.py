@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute-force versions, exact round
+"""Queries without expected-result SQL, checked against brute-force versions, exact round
 trips or their stated error bounds.  Small inputs are made up for the tests."""
 
 import datetime as dt
