@@ -86,7 +86,13 @@ def lookup_meter(spark: SparkSession, tables_dir: str, meter_id: str | None = No
         chosen = meters.agg(F.min("id").alias("id"))
     else:
         chosen = spark.range(1).select(F.lit(meter_id).alias("id"))
-    readings = ops.gather_cohort_readings(archive_readings(spark, tables_dir), meters)
+    raw = archive_rows(spark, tables_dir)
+    if meter_id is not None:
+        # A pushable predicate on the member name lets the scan skip other meters'
+        # row groups; the exact id match follows after the id is derived.
+        member = F.col("member")
+        raw = raw.filter(member.endswith(f"/{meter_id}.csv") | (member == f"{meter_id}.csv"))
+    readings = ops.gather_cohort_readings(ops.load_meter_archive(raw), meters)
     if meter_id is not None:
         readings = readings.filter(F.col("id") == F.lit(meter_id))
     picked = readings.join(F.broadcast(chosen), "id", "left_semi")

@@ -98,8 +98,10 @@ def build_meter_series(spark: SparkSession, tables_dir: str,
     files = exchange_files(spark, tables_dir)
     lines = exchange_lines(spark, tables_dir)
 
+    # The raw text is kept only for quarantined lines; entries carry typed values.
     classified = ingest.classify_lines(lines).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), F.lit("entry")).otherwise(F.lit("quarantine")))
+        "outcome", F.when(F.col("reason").isNull(), F.lit("entry")).otherwise(F.lit("quarantine"))
+    ).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
     (classified.write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/lines"))
     stored = spark.read.parquet(f"{out}/lines")
     entries = stored.filter(F.col("outcome") == "entry").select(*ingest.ENTRY_OUTPUT)
@@ -156,3 +158,37 @@ def append_audit_log(spark: SparkSession, tables_dir: str, audit_path: str | Non
     stored = spark.read.parquet(path)
     return stored.filter(F.col("run_ts") == F.lit(ts).cast("timestamp"))
 
+
+
+def meter_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per meter, how much of its hourly series is backed by data.
+
+    Accepted and quarantined lines (a quarantined line belongs to the non-blank id
+    in its first field), slots and slots that kept a value, hours with conflicting
+    values, grid hours, and the observed and imputed hours of the imputed series
+    with the observed share.  Each part is aggregated per meter before the joins.
+    """
+    classified = ingest.classify_lines(exchange_lines(spark, tables_dir))
+    named = classified.filter(F.col("id") != "")
+    lines = named.groupBy("id").agg(
+        F.count_if(F.col("reason").isNull()).alias("entries"),
+        F.count_if(F.col("reason").isNotNull()).alias("quarantined"))
+    entries = classified.filter(F.col("reason").isNull()).select(*ingest.ENTRY_OUTPUT)
+    decided = reconcile.decide_slots(reconcile.collect_slots(ingest.dedupe_entries(entries)))
+    slots = decided.groupBy("id").agg(
+        F.count(F.lit(1)).alias("slots"),
+        F.count_if(~F.col("rule").isin("skipped", "error")).alias("kept_slots"))
+    resolved = reconcile.reconcile_slots(decided)
+    conflicts = impute.count_repeated_times(resolved).select("id", "conflicts")
+    hours = impute.impute_series(resolved).groupBy("id").agg(
+        F.count(F.lit(1)).alias("grid_hours"),
+        F.count_if(F.col("imp") == 0).alias("observed_hours"),
+        F.count_if(F.col("imp") == 1).alias("imputed_hours"))
+    out = (lines.join(slots, "id", "left").join(conflicts, "id", "left")
+           .join(hours, "id", "left"))
+    counts = ["entries", "quarantined", "slots", "kept_slots", "conflicts", "grid_hours",
+              "observed_hours", "imputed_hours"]
+    filled = out.select("id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                                for c in counts])
+    share = F.when(F.col("grid_hours") > 0, F.col("observed_hours") / F.col("grid_hours"))
+    return filled.withColumn("observed_share", share)
