@@ -59,5 +59,5 @@ def prefix_before(c: Column, sep: str) -> Column:
 
 
 def format_number(c: Column) -> Column:
-    """Shortest text that reads back as the same double; integral values lose '.0'."""
-    return F.regexp_replace(c.cast("string"), r"\.0$", "")
+    """Default text of a double (e.g. '278.0', '0.705'); it reads back as the same value."""
+    return c.cast("string")
