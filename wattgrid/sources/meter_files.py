@@ -18,6 +18,7 @@ def write_by_meter(series: DataFrame, path: str, mode: str = "overwrite") -> Non
     rows = (series.repartition("id").sortWithinPartitions("id", "dt")
             .select("id", series["dt"].alias("index"), "fl", "kWh", "imp"))
     (rows.write.mode(mode).partitionBy("id").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", TIME_FORMAT).csv(path))
 
 
