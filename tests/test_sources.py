@@ -50,3 +50,17 @@ def test_meter_csvs_merge(spark, data_root, scratch_dir):
     open(os.path.join(folder, "empty.csv"), "w").close()
     back = read_meter_csvs(spark, folder)
     assert normalized(back.collect()) == normalized(series.collect())
+
+
+def test_cohort_readings_from_files_match_tables(spark, data_root, scratch_dir):
+    from wattgrid.plans import readings
+    d = f"{data_root}/sf0.01"
+    table = readings.archive_readings(spark, d)
+    folder = os.path.join(scratch_dir, "series")
+    os.makedirs(folder)
+    for meter, g in table.toPandas().groupby("id"):
+        g[["timestamp", "fl", "kWh", "imp"]].rename(columns={"timestamp": "index"}).to_csv(
+            os.path.join(folder, f"{meter}.csv"), index=False, date_format="%Y-%m-%d %H:%M:%S")
+    write_csv_table(meter_metadata(spark, d), f"{scratch_dir}/meta")
+    got = readings.cohort_readings_from_files(spark, folder, f"{scratch_dir}/meta")
+    assert normalized(got.collect()) == normalized(readings.cohort_readings(spark, d).collect())

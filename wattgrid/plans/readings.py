@@ -224,3 +224,16 @@ def approx_kwh_quantiles_by_tariff(spark: SparkSession, tables_dir: str,
     per = readings.groupBy("tarriff").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return per.select("tarriff", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                       F.col("_q")[2].alias("p99"))
+
+
+def cohort_readings_from_files(spark: SparkSession, series_folder: str,
+                               metadata_csv: str) -> DataFrame:
+    """Cohort readings in the analysis window from files instead of tables: a folder
+    of per-meter series CSV files and the contract metadata as a header CSV."""
+    from wattgrid.sources.csv_tables import read_contract_metadata, read_selected_meter_csvs
+    contracts = cohort_ops.standardize_contracts(read_contract_metadata(spark, metadata_csv))
+    meters = cohort_ops.cohort_meters(cohort_ops.select_cohort(contracts))
+    rows = read_selected_meter_csvs(spark, series_folder, meters)
+    readings = rows.select("id", F.col("index").alias("timestamp"),
+                           nan_to_null(F.col("kWh")).alias("kWh"))
+    return ops.in_analysis_window(readings)

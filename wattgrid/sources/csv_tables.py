@@ -54,3 +54,12 @@ def write_csv_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     (df.write.mode(mode).option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", SERIES_TIME_FORMAT).csv(path))
+
+
+def read_selected_meter_csvs(spark: SparkSession, folder: str, meters: DataFrame) -> DataFrame:
+    """Per-meter series files of the given meters only (semi join on the id).
+
+    The folder is scanned once instead of opening one path per meter, so a meter
+    without a file simply contributes nothing.
+    """
+    return read_meter_csvs(spark, folder).join(meters.select("id"), "id", "left_semi")
