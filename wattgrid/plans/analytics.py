@@ -137,20 +137,31 @@ def top_consumers_per_postal_code(spark: SparkSession, tables_dir: str, k: int =
 def readings_outside_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cohort meter with readings: readings outside every contract period.
 
-    Readings are reduced to meter-days first; each day is then checked against the
-    meter's few contract periods, so the join grows with days, not hours.
+    Readings are reduced to meter-days, then a day is covered exactly when the
+    latest end among the meter's periods starting on or before it reaches it.  Period
+    starts and reading days are swept in date order with a running maximum of the
+    ends (a null start counts as open to the past), so no day is paired with every
+    period of its meter.
     """
     t = _Inputs(spark, tables_dir)
     days = (t.readings.groupBy("id", F.col("timestamp").cast("date").alias("date"))
             .agg(F.count(F.lit(1)).alias("_n"), F.min("timestamp").alias("_first"),
                  F.max("timestamp").alias("_last")))
-    periods = t.cohort.select("id", "start_date", "end_date")
-    inside = (F.coalesce(F.col("start_date") <= F.col("date"), F.col("start_date").isNull())
-              & (F.col("date") <= F.col("end_date")))
-    covered = (days.join(periods, "id").filter(inside).select("id", "date").distinct())
-    flagged = days.join(covered.withColumn("_in", F.lit(True)), ["id", "date"], "left")
-    out = F.col("_in").isNull()
-    return (flagged.groupBy("id")
+    periods = t.cohort.select(
+        "id", F.coalesce(F.col("start_date"), F.lit("0001-01-01").cast("date")).alias("date"),
+        F.lit(0).alias("_kind"), F.col("end_date").alias("_end"),
+        F.lit(None).cast("long").alias("_n"), F.lit(None).cast("timestamp_ntz").alias("_first"),
+        F.lit(None).cast("timestamp_ntz").alias("_last"))
+    events = periods.unionByName(days.select(
+        "id", "date", F.lit(1).alias("_kind"), F.lit(None).cast("date").alias("_end"),
+        "_n", "_first", "_last"))
+    sweep = (Window.partitionBy("id").orderBy("date", "_kind")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    covered_until = F.max("_end").over(sweep)
+    checked = (events.withColumn("_until", covered_until).filter(F.col("_kind") == 1)
+               .withColumn("_out", F.coalesce(F.col("_until") < F.col("date"), F.lit(True))))
+    out = F.col("_out")
+    return (checked.groupBy("id")
             .agg(F.sum("_n").alias("readings"),
                  F.coalesce(F.sum(F.when(out, F.col("_n"))), F.lit(0)).cast("long").alias("outside"),
                  F.min(F.when(out, F.col("_first"))).alias("first_outside"),
