@@ -188,3 +188,21 @@ def test_zero_day_runs(spark, totals, flagged):
     df = spark.createDataFrame(rows, "id string, timestamp timestamp_ntz, kWh double")
     runs = readings.zero_day_runs(readings.daily_totals(df))
     assert (readings.meters_with_zero_runs(runs).count() == 1) == flagged
+
+
+def test_readings_outside_periods(spark):
+    d = dt.date
+    periods = spark.createDataFrame(
+        [("A", None, d(2021, 1, 10)), ("A", d(2021, 1, 5), d(2021, 1, 7)),
+         ("A", d(2021, 1, 20), d(2021, 1, 25)), ("B", d(2021, 2, 1), d(2021, 2, 1))],
+        "id string, start_date date, end_date date")
+    stamps = [("A", T(2021, 1, 1, 5)), ("A", T(2021, 1, 10, 23)), ("A", T(2021, 1, 11, 0)),
+              ("A", T(2021, 1, 15, 1)), ("A", T(2021, 1, 15, 1)), ("A", T(2021, 1, 22, 3)),
+              ("A", T(2021, 1, 26, 0)), ("B", T(2021, 2, 1, 0)), ("C", T(2021, 3, 1, 0))]
+    df = spark.createDataFrame([(i, t, 1.0) for i, t in stamps],
+                               "id string, timestamp timestamp_ntz, kWh double")
+    got = {r.id: (r.readings, r.outside, r.first_outside, r.last_outside)
+           for r in readings.readings_outside_periods(df, periods).collect()}
+    assert got["A"] == (7, 4, T(2021, 1, 11, 0), T(2021, 1, 26, 0))
+    assert got["B"] == (1, 0, None, None)
+    assert got["C"] == (1, 1, T(2021, 3, 1, 0), T(2021, 3, 1, 0))

@@ -124,3 +124,37 @@ def household_features(cohort_readings: DataFrame, flagged: DataFrame,
 
 def feature_meters(features: DataFrame) -> DataFrame:
     return features.select("id").distinct()
+
+
+def readings_outside_periods(cohort_readings: DataFrame, periods: DataFrame) -> DataFrame:
+    """Per meter with readings: readings, those outside every one of its periods
+    [start_date, end_date] (a null start is open to the past), and the first and
+    last such timestamp.
+
+    Readings are reduced to meter-days, then a day is covered exactly when the latest
+    end among the meter's periods starting on or before it reaches it.  Period starts
+    and reading days are swept in date order with a running maximum of the ends, so
+    no day is paired with every period of its meter.
+    """
+    days = (cohort_readings.groupBy("id", F.col("timestamp").cast("date").alias("date"))
+            .agg(F.count(F.lit(1)).alias("_n"), F.min("timestamp").alias("_first"),
+                 F.max("timestamp").alias("_last")))
+    starts = periods.select(
+        "id", F.coalesce(F.col("start_date"), F.lit("0001-01-01").cast("date")).alias("date"),
+        F.lit(0).alias("_kind"), F.col("end_date").alias("_end"),
+        F.lit(None).cast("long").alias("_n"), F.lit(None).cast("timestamp_ntz").alias("_first"),
+        F.lit(None).cast("timestamp_ntz").alias("_last"))
+    events = starts.unionByName(days.select(
+        "id", "date", F.lit(1).alias("_kind"), F.lit(None).cast("date").alias("_end"),
+        "_n", "_first", "_last"))
+    sweep = (Window.partitionBy("id").orderBy("date", "_kind")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    checked = (events.withColumn("_until", F.max("_end").over(sweep))
+               .filter(F.col("_kind") == 1)
+               .withColumn("_out", F.coalesce(F.col("_until") < F.col("date"), F.lit(True))))
+    out = F.col("_out")
+    return (checked.groupBy("id")
+            .agg(F.sum("_n").alias("readings"),
+                 F.coalesce(F.sum(F.when(out, F.col("_n"))), F.lit(0)).cast("long").alias("outside"),
+                 F.min(F.when(out, F.col("_first"))).alias("first_outside"),
+                 F.max(F.when(out, F.col("_last"))).alias("last_outside")))
