@@ -13,7 +13,6 @@ from tests.compare import normalized
 from wattgrid.operators.clustering import kmeans_profiles
 from wattgrid.operators.forecast import forecast_next_day
 from wattgrid.plans import cohort, delivery, exports, readings, series
-from wattgrid.sources import wide_slots
 
 
 def test_forecast_matches_brute_force(spark):

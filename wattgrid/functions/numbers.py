@@ -19,8 +19,3 @@ def round_half_even(c: Column, decimals: int = 3) -> Column:
 def nan_to_null(c: Column) -> Column:
     """NaN is a value in Spark but a missing reading here."""
     return F.when(~F.isnan(c), c)
-
-
-def exact_sum(c: Column, scale: int = 6) -> Column:
-    """Sum of values each rounded half up to ``scale`` decimals, computed exactly."""
-    return F.sum(c.cast(f"decimal(24,{scale})"))

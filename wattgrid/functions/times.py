@@ -44,11 +44,6 @@ def summer_flag(dt: Column) -> Column:
     return (local != dt).cast("int")
 
 
-def weekday0(ts: Column) -> Column:
-    """Day of week, Monday = 0 ... Sunday = 6."""
-    return F.weekday(ts)
-
-
 def hour_of_week(ts: Column) -> Column:
     """0..167: weekday * 24 + hour."""
     return F.weekday(ts) * 24 + F.hour(ts)

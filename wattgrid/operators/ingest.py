@@ -16,12 +16,7 @@ from wattgrid.functions.text import (
     blank_or_number, field_at, is_blank, parse_number, prefix_before, split_fields, strip_ws)
 from wattgrid.functions.times import parse_wall_clock, to_standard_time
 from wattgrid.operators.layouts import EXCHANGE_FILE_PATTERN, layout_table
-
-STAR_5D = ["A5D", "B5D", "F5D", "P5D", "RF5D"]
-
-# Order in which rejection reasons are checked.
-REASONS = ["short", "no_id", "bad_time", "bad_flag", "bad_number"]
-
+from wattgrid.schemas import ENTRY_COLUMNS
 
 def is_exchange_file(name_col):
     return F.coalesce(name_col.rlike(EXCHANGE_FILE_PATTERN), F.lit(False))
@@ -91,8 +86,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-ENTRY_OUTPUT = ["file_name", "line_no", "id", "dt", "fl", "type", "energy_in",
-                "energy_out", "dcm"]
+ENTRY_OUTPUT = ENTRY_COLUMNS
 
 
 def parse_exchange_entries(lines: DataFrame, keep_raw: bool = False) -> DataFrame:

@@ -122,10 +122,6 @@ def household_features(cohort_readings: DataFrame, flagged: DataFrame,
                      "id", "left").select(*FEATURE_COLUMNS)
 
 
-def feature_meters(features: DataFrame) -> DataFrame:
-    return features.select("id").distinct()
-
-
 def readings_outside_periods(cohort_readings: DataFrame, periods: DataFrame) -> DataFrame:
     """Per meter with readings: readings, those outside every one of its periods
     [start_date, end_date] (a null start is open to the past), and the first and

@@ -43,13 +43,6 @@ COHORT_COLUMNS = CONTRACT_COLUMNS + ["days_from_ref_to_end"]
 FEATURE_COLUMNS = ["id", "timestamp", "kWh", "start_date", "end_date", "cnae",
                    "postal_code", "p1_kw", "tarriff"]
 
-ENTRY_STRUCT = T.StructType([
-    T.StructField("type", T.StringType()),
-    T.StructField("energy_in", T.DoubleType()),
-    T.StructField("energy_out", T.DoubleType()),
-    T.StructField("dcm", T.DoubleType()),
-])
-
 # Reconciliation rules in the order of the per-meter audit columns.
 RULES = ["unique", "p5d_wins", "p5d_mean", "f5d_wins", "f5d_min", "f5d_mean",
          "p1d_wins", "p1d_min", "p1d_mean", "a5d_wins", "a5d_mean", "equal_in", "skipped"]

@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattgrid.functions.numbers import nan_to_null
 
 MEMBER_LINES = pa.schema([("archive", pa.string()), ("member", pa.string()),
                           ("line_no", pa.int64()), ("line", pa.string()),
@@ -112,4 +111,4 @@ def members_to_rows(lines: DataFrame) -> DataFrame:
         field(3).try_cast("int").alias("imp"))
 
 
-__all__ = ["read_archive_members", "members_to_rows", "member_rejection", "nan_to_null"]
+__all__ = ["read_archive_members", "members_to_rows", "member_rejection"]

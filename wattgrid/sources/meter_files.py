@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from wattgrid.schemas import SERIES_CSV
 
@@ -27,6 +28,7 @@ def read_meter_files(spark: SparkSession, path: str) -> DataFrame:
 
     Headers are checked against the declared schema by column name.
     """
-    schema = SERIES_CSV.add("id", "string")
+    # A new schema: StructType.add would change the shared declaration in place.
+    schema = T.StructType(SERIES_CSV.fields + [T.StructField("id", T.StringType())])
     return (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
             .option("timestampNTZFormat", TIME_FORMAT).csv(path))
