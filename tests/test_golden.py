@@ -206,3 +206,24 @@ def test_readings_outside_periods(spark):
     assert got["A"] == (7, 4, T(2021, 1, 11, 0), T(2021, 1, 26, 0))
     assert got["B"] == (1, 0, None, None)
     assert got["C"] == (1, 1, T(2021, 3, 1, 0), T(2021, 3, 1, 0))
+
+
+@pytest.fixture()
+def madrid_session(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Madrid")
+    yield spark
+    spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_time_logic_ignores_the_session_zone(madrid_session):
+    spark = madrid_session
+    rows = [("P5D_x.0", 1, "M1;2021/03/28 03:00;1;100;0;"),
+            ("P5D_x.0", 2, "M1;2021/03/28 02:00;0;100;0;"),
+            ("P5D_x.0", 3, "M1;2021/10/31 02:00;1;100;0;"),
+            ("P5D_x.0", 4, "M1;2021/10/31 02:00;0;100;0;")]
+    got = [(r.dt, r.f) for r in ingest.parse_exchange_entries(lines_df(spark, rows))
+           .select("line_no", "dt", summer_flag(F.col("dt")).alias("f")).orderBy("line_no").collect()]
+    assert got == [(T(2021, 3, 28, 2), 1), (T(2021, 3, 28, 2), 1),
+                   (T(2021, 10, 31, 1), 1), (T(2021, 10, 31, 2), 0)]
+    test_imputation_case(spark)
