@@ -195,3 +195,35 @@ def test_meter_files_and_audit_log(spark, data_root, scratch_dir):
     second = series.append_audit_log(spark, d, audit_path=audit, run_ts=dt.datetime(2024, 1, 2))
     assert first.count() == second.count() > 0
     assert spark.read.parquet(audit).count() == 2 * first.count()
+
+
+def test_build_writes_every_stage_and_reruns_without_duplicates(spark, data_root, scratch_dir):
+    d = f"{data_root}/sf0.001"
+    out = f"{scratch_dir}/build"
+    series.build_meter_series(spark, d, out_dir=out)
+    series.build_meter_series(spark, d, out_dir=out)
+    stored = {name: spark.read.parquet(f"{out}/{name}") for name in
+              ("load_status", "resolved", "imputed", "reconciliation_stats", "imputation_stats")}
+    assert normalized(stored["load_status"].collect()) == normalized(
+        series.file_load_status(spark, d).collect())
+    assert normalized(stored["resolved"].collect()) == normalized(
+        series.reconcile_slots(spark, d).collect())
+    assert normalized(stored["imputed"].collect()) == normalized(
+        series.impute_series(spark, d).collect())
+    assert normalized(stored["reconciliation_stats"].collect()) == normalized(
+        series.reconciliation_stats(spark, d).collect())
+    assert normalized(stored["imputation_stats"].collect()) == normalized(
+        series.imputation_stats(spark, d).collect())
+    lines = spark.read.parquet(f"{out}/lines")
+    quarantined = lines.filter(F.col("outcome") == "quarantine").select(
+        "file_name", "line_no", "line", "reason")
+    assert normalized(quarantined.collect()) == normalized(
+        series.quarantine_exchange_lines(spark, d).collect())
+
+
+def test_meter_files_append_only_when_asked(spark, data_root, scratch_dir):
+    d = f"{data_root}/sf0.001"
+    once = {r.id: r.rows for r in exports.export_meter_files(spark, d, out_dir=scratch_dir).collect()}
+    twice = {r.id: r.rows for r in
+             exports.export_meter_files(spark, d, out_dir=scratch_dir, mode="append").collect()}
+    assert twice == {k: 2 * v for k, v in once.items()}
