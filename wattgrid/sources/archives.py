@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 
 MEMBER_LINES = pa.schema([("archive", pa.string()), ("member", pa.string()),
                           ("line_no", pa.int64()), ("line", pa.string()),
-                          ("reason", pa.string())])
-SPARK_SCHEMA = "archive string, member string, line_no long, line string, reason string"
+                          ("header", pa.string()), ("reason", pa.string())])
+SPARK_SCHEMA = ("archive string, member string, line_no long, line string, header string, "
+                "reason string")
+# Columns every series member must name in its header (in any order).
+SERIES_COLUMNS = ["index", "fl", "kWh", "imp"]
 BATCH_ROWS = 8192
 
 
@@ -61,16 +64,19 @@ def _archive_lines(path: str) -> Iterator[pa.RecordBatch]:
                 reason = member_rejection(info)
                 if reason is not None:
                     for k, v in (("archive", path), ("member", info.name), ("line_no", None),
-                                 ("line", None), ("reason", reason)):
+                                 ("line", None), ("header", None), ("reason", reason)):
                         cols[k].append(v)
                     continue
                 handle = tar.extractfile(info)
                 if handle is None:
                     continue
+                header = None
                 for no, raw_line in enumerate(handle, start=1):
+                    text = raw_line.decode("utf-8").rstrip("\r\n")
+                    if no == 1:
+                        header = text
                     for k, v in (("archive", path), ("member", info.name), ("line_no", no),
-                                 ("line", raw_line.decode("utf-8").rstrip("\r\n")),
-                                 ("reason", None)):
+                                 ("line", text), ("header", header), ("reason", None)):
                         cols[k].append(v)
                     if len(cols["line"]) >= BATCH_ROWS:
                         yield flush()
@@ -95,20 +101,29 @@ def read_archive_members(spark: SparkSession, location: str,
 
 
 def members_to_rows(lines: DataFrame) -> DataFrame:
-    """Parse accepted member lines (header 'index,fl,kWh,imp') into archive rows
-    (member, index, fl, kWh, imp); header lines and rejected members are dropped."""
-    ok = lines.filter(F.col("reason").isNull() & (F.col("line") != "index,fl,kWh,imp"))
+    """Parse member lines into archive rows (member, index, fl, kWh, imp).
+
+    Each member's first line is its header; fields are picked by column name, so the
+    column order inside a member does not matter.  Members whose header lacks one of
+    index, fl, kWh and imp, and rejected members, contribute no rows.
+    """
+    names = F.split(F.col("header"), ",", -1)
+    complete = F.lit(True)
+    for name in SERIES_COLUMNS:
+        complete = complete & F.array_contains(names, name)
+    data = lines.filter(F.col("reason").isNull() & (F.col("line_no") > 1) & complete)
     f = F.split(F.col("line"), ",", -1)
 
-    def field(i):
-        return F.when(F.get(f, i) != "", F.get(f, i))
+    def field(name: str):
+        value = F.get(f, F.array_position(names, name).cast("int") - 1)
+        return F.when(value != "", value)
 
-    return ok.select(
+    return data.select(
         F.col("member"),
-        F.to_timestamp_ntz(field(0), F.lit("yyyy-MM-dd HH:mm:ss")).alias("index"),
-        field(1).try_cast("int").alias("fl"),
-        field(2).try_cast("double").alias("kWh"),
-        field(3).try_cast("int").alias("imp"))
+        F.to_timestamp_ntz(field("index"), F.lit("yyyy-MM-dd HH:mm:ss")).alias("index"),
+        field("fl").try_cast("int").alias("fl"),
+        field("kWh").try_cast("double").alias("kWh"),
+        field("imp").try_cast("int").alias("imp"))
 
 
 __all__ = ["read_archive_members", "members_to_rows", "member_rejection"]
