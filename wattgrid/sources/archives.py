@@ -4,8 +4,10 @@ Archives do not split, so the unit of parallelism is the archive: a DataFrame ho
 one row per archive path, each task streams its archive (zstd frame -> tar stream)
 straight from storage through ``pyarrow.fs`` and emits member lines in Arrow
 batches.  Nothing is unpacked to local disk and no archive is loaded whole into
-memory.  Members with unsafe names (absolute paths, '..' parts) or that are not
-regular files are not read; they come out as one row with a rejection reason.
+memory.  Members with unsafe names (absolute paths, '..' parts), that are not regular
+files or that are not valid UTF-8 text are not read; they come out as one row with a
+rejection reason, as does an archive whose stream is corrupt (its members read so far
+are kept).
 """
 
 from __future__ import annotations
@@ -51,35 +53,43 @@ def _archive_lines(path: str) -> Iterator[pa.RecordBatch]:
     import zstandard
     cols: dict[str, list] = {n: [] for n in MEMBER_LINES.names}
 
+    def add(member, line_no, line, header, reason):
+        for k, v in (("archive", path), ("member", member), ("line_no", line_no),
+                     ("line", line), ("header", header), ("reason", reason)):
+            cols[k].append(v)
+
     def flush():
         batch = pa.RecordBatch.from_pydict(cols, schema=MEMBER_LINES)
         for v in cols.values():
             v.clear()
         return batch
 
-    with _open(path) as raw:
-        reader = zstandard.ZstdDecompressor().stream_reader(raw)
-        with tarfile.open(fileobj=reader, mode="r|") as tar:
-            for info in tar:
-                reason = member_rejection(info)
-                if reason is not None:
-                    for k, v in (("archive", path), ("member", info.name), ("line_no", None),
-                                 ("line", None), ("header", None), ("reason", reason)):
-                        cols[k].append(v)
-                    continue
-                handle = tar.extractfile(info)
-                if handle is None:
-                    continue
-                header = None
-                for no, raw_line in enumerate(handle, start=1):
-                    text = raw_line.decode("utf-8").rstrip("\r\n")
-                    if no == 1:
-                        header = text
-                    for k, v in (("archive", path), ("member", info.name), ("line_no", no),
-                                 ("line", text), ("header", header), ("reason", None)):
-                        cols[k].append(v)
+    try:
+        with _open(path) as raw:
+            reader = zstandard.ZstdDecompressor().stream_reader(raw)
+            with tarfile.open(fileobj=reader, mode="r|") as tar:
+                for info in tar:
+                    reason = member_rejection(info)
+                    if reason is not None:
+                        add(info.name, None, None, None, reason)
+                        continue
+                    handle = tar.extractfile(info)
+                    if handle is None:
+                        continue
+                    # One member (one meter's series) is decoded completely before
+                    # any of its lines are emitted, so a bad byte adds no rows.
+                    try:
+                        texts = [b.decode("utf-8").rstrip("\r\n") for b in handle]
+                    except UnicodeDecodeError:
+                        add(info.name, None, None, None, "unreadable")
+                        continue
+                    header = texts[0] if texts else None
+                    for no, text in enumerate(texts, start=1):
+                        add(info.name, no, text, header, None)
                     if len(cols["line"]) >= BATCH_ROWS:
                         yield flush()
+    except (tarfile.TarError, zstandard.ZstdError, EOFError, OSError):
+        add(None, None, None, None, "unreadable_archive")
     if cols["archive"]:
         yield flush()
 
