@@ -227,3 +227,16 @@ def test_meter_files_append_only_when_asked(spark, data_root, scratch_dir):
     twice = {r.id: r.rows for r in
              exports.export_meter_files(spark, d, out_dir=scratch_dir, mode="append").collect()}
     assert twice == {k: 2 * v for k, v in once.items()}
+
+
+def test_audit_queries_append_per_run(spark, data_root, scratch_dir):
+    d = f"{data_root}/sf0.001"
+    audit = f"{scratch_dir}/audit_logs"
+    first = series.reconciliation_stats(spark, d, audit_dir=audit, run_ts=dt.datetime(2024, 1, 1))
+    n = first.count()
+    series.reconciliation_stats(spark, d, audit_dir=audit, run_ts=dt.datetime(2024, 1, 2))
+    assert "run_ts" not in first.columns
+    assert spark.read.parquet(f"{audit}/reconciliation_stats").count() == 2 * n
+    imp = series.imputation_stats(spark, d, audit_dir=audit, run_ts=dt.datetime(2024, 1, 1))
+    assert imp.count() == n
+    assert spark.read.parquet(f"{audit}/imputation_stats").select("run_ts").distinct().count() == 1

@@ -9,11 +9,11 @@ PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPa
                     "FlatMapGroupsInPandas", "PythonUDF")
 
 LAZY_JOBS = [
-    series.select_exchange_files, series.parse_exchange_entries, series.quarantine_exchange_lines,
+    series.select_exchange_files, series.entries_table, series.quarantine_exchange_lines,
     series.file_load_status, series.strict_meter_entries, series.dedupe_entries,
-    series.collect_slots, series.reconcile_slots, series.reconciliation_stats,
+    series.collect_slots, series.reconcile_slots, series.reconciliation_table,
     series.source_mix_by_month, series.count_repeated_times, series.conflicting_times,
-    series.complete_hourly_grid, series.impute_series, series.imputation_stats,
+    series.complete_hourly_grid, series.impute_series, series.imputation_table,
     series.meter_quality_report,
     cohort.standardize_contracts, cohort.cohort_table, cohort.coverage_histogram,
     cohort.coverage_survival, cohort.duplicate_profiles, cohort.rows_of_duplicate_profiles,

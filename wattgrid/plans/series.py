@@ -15,10 +15,29 @@ def select_exchange_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.select_exchange_files(exchange_files(spark, tables_dir))
 
 
-def parse_exchange_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def entries_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted entries as a lazy plan."""
     return ingest.parse_exchange_entries(exchange_lines(spark, tables_dir))
 
 
+def _write_classified(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    """Write every selected line once, partitioned by outcome (entry or quarantine),
+    keeping the raw text only for quarantined lines; return the stored table."""
+    classified = ingest.classify_lines(exchange_lines(spark, tables_dir)).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), F.lit("entry")).otherwise(F.lit("quarantine"))
+    ).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    classified.write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/lines")
+    return spark.read.parquet(f"{out}/lines")
+
+
+def parse_exchange_entries(spark: SparkSession, tables_dir: str,
+                           out_dir: str | None = None) -> DataFrame:
+    """Parse the selected exchange files: writes the entries and the quarantined lines
+    (one stored table partitioned by outcome) and returns the entries as stored."""
+    stored = _write_classified(spark, tables_dir, output_dir(spark, "entries", out_dir))
+    return stored.filter(F.col("outcome") == "entry").select(*ingest.ENTRY_OUTPUT)
+
+
 def quarantine_exchange_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.quarantine_exchange_lines(exchange_lines(spark, tables_dir))
 
@@ -54,10 +73,35 @@ def reconcile_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.reconcile_slots(decided_slots(spark, tables_dir))
 
 
-def reconciliation_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reconciliation_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-meter reconciliation counters as a lazy plan."""
     return reconcile.reconciliation_stats(decided_slots(spark, tables_dir))
 
 
+def _append_run(df: DataFrame, path: str, run_ts: _dt.datetime | None) -> DataFrame:
+    """Append ``df`` with a run timestamp to the audit table at ``path`` and return
+    this run's rows as stored, without the timestamp."""
+    ts = run_ts or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    stamp = F.lit(ts).cast("timestamp")
+    df.select(stamp.alias("run_ts"), *df.columns).write.mode("append").parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    return stored.filter(F.col("run_ts") == stamp).drop("run_ts")
+
+
+def _audit_path(spark: SparkSession, name: str, audit_dir: str | None) -> str:
+    from wattgrid.session import checkpoint_root
+    base = audit_dir.rstrip("/") if audit_dir else f"{checkpoint_root(spark)}/wattgrid/audit"
+    return f"{base}/{name}"
+
+
+def reconciliation_stats(spark: SparkSession, tables_dir: str, audit_dir: str | None = None,
+                         run_ts: _dt.datetime | None = None) -> DataFrame:
+    """Per meter: largest slot, slot count and one counter per rule; appended with a
+    run timestamp to the reconciliation audit log and returned for this run."""
+    return _append_run(reconciliation_table(spark, tables_dir),
+                       _audit_path(spark, "reconciliation_stats", audit_dir), run_ts)
+
+
 def source_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.source_mix_by_month(reconcile_slots(spark, tables_dir))
 
@@ -78,11 +122,20 @@ def impute_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return impute.impute_series(reconcile_slots(spark, tables_dir))
 
 
-def imputation_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def imputation_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-meter imputation counters as a lazy plan."""
     resolved = reconcile_slots(spark, tables_dir)
     return impute.imputation_stats(resolved, impute.impute_series(resolved))
 
 
+def imputation_stats(spark: SparkSession, tables_dir: str, audit_dir: str | None = None,
+                     run_ts: _dt.datetime | None = None) -> DataFrame:
+    """Per meter: repeated times, grid size and imputed hours; appended with a run
+    timestamp to the imputation audit log and returned for this run."""
+    return _append_run(imputation_table(spark, tables_dir),
+                       _audit_path(spark, "imputation_stats", audit_dir), run_ts)
+
+
 def build_meter_series(spark: SparkSession, tables_dir: str,
                        out_dir: str | None = None) -> DataFrame:
     """End to end: exchange files to imputed hourly series, with audit tables.
@@ -96,14 +149,7 @@ def build_meter_series(spark: SparkSession, tables_dir: str,
     """
     out = output_dir(spark, "meter_series", out_dir)
     files = exchange_files(spark, tables_dir)
-    lines = exchange_lines(spark, tables_dir)
-
-    # The raw text is kept only for quarantined lines; entries carry typed values.
-    classified = ingest.classify_lines(lines).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), F.lit("entry")).otherwise(F.lit("quarantine"))
-    ).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
-    (classified.write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/lines"))
-    stored = spark.read.parquet(f"{out}/lines")
+    stored = _write_classified(spark, tables_dir, out)
     entries = stored.filter(F.col("outcome") == "entry").select(*ingest.ENTRY_OUTPUT)
 
     counts = (stored.groupBy("file_name")
