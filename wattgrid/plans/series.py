@@ -188,10 +188,9 @@ def append_audit_log(spark: SparkSession, tables_dir: str, audit_path: str | Non
     """Append this run's per-meter reconciliation and imputation counters to a
     persistent audit table (earlier runs' rows are kept) and return this run's rows.
 
-    ``audit_path`` defaults to one table below the checkpoint root shared by all runs.
+    ``audit_path`` defaults to ``<checkpoint>/wattgrid/audit/runs``, shared by all runs.
     """
-    from wattgrid.session import checkpoint_root
-    path = audit_path or f"{checkpoint_root(spark)}/wattgrid/audit_log"
+    path = audit_path or _audit_path(spark, "runs", None)
     ts = run_ts or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     slots = decided_slots(spark, tables_dir)
     resolved = reconcile.reconcile_slots(slots)
