@@ -18,7 +18,10 @@ adding to it (exactly-once results on a plain Parquet store):
 
 Readers take, per key, the state of the latest batch (merge on read).  Entries and
 slots are clustered by a hash bucket of the meter id, so recomputing touched slots
-reads only the buckets the batch touched.
+reads only the buckets the batch touched.  Every ``snapshot_every`` batches the
+current slot states are written to ``slots_base/upto=<batch>``; later batches read
+that snapshot plus newer logs only, so the work per batch does not grow with the
+stream's history (older logs stay in place and are skipped by partition pruning).
 """
 
 from __future__ import annotations
@@ -61,11 +64,42 @@ class InboxProcessor:
     """foreachBatch handler keeping the entry, slot, series and daily tables current."""
 
     def __init__(self, out_dir: str, slots: bool = True, series: bool = True,
-                 daily: bool = True):
+                 daily: bool = True, snapshot_every: int = 20):
         self.out = out_dir.rstrip("/")
         self.slots = slots or series or daily
         self.series = series
         self.daily = daily
+        self.snapshot_every = snapshot_every
+
+    # -- slot state history ------------------------------------------------------------
+    def _latest_snapshot(self, upto: int) -> int | None:
+        """Newest complete slot snapshot taken at or before batch ``upto``."""
+        import pyarrow.fs as pafs
+        base = self.out if "://" in self.out or self.out.startswith("file:") else f"file://{self.out}"
+        fs, root = pafs.FileSystem.from_uri(f"{base}/slots_base")
+        found = []
+        for info in fs.get_file_info(pafs.FileSelector(root, allow_not_found=True)):
+            name = info.base_name
+            if info.type == pafs.FileType.Directory and name.startswith("upto="):
+                batch = int(name.split("=", 1)[1])
+                done = fs.get_file_info(f"{root}/{name}/_SUCCESS").type == pafs.FileType.File
+                if done and batch <= upto:
+                    found.append(batch)
+        return max(found) if found else None
+
+    def _slot_states(self, spark: SparkSession, upto: int, buckets: list[int] | None) -> DataFrame:
+        """Latest state per slot as of batch ``upto``: the newest snapshot plus the
+        logged states of later batches only."""
+        snap = self._latest_snapshot(upto)
+        logs = spark.read.parquet(f"{self.out}/slots").filter(F.col("batch") <= upto)
+        if snap is not None:
+            logs = logs.filter(F.col("batch") > snap)
+            base = (spark.read.parquet(f"{self.out}/slots_base/upto={snap}")
+                    .withColumn("batch", F.lit(snap)))
+            logs = base.unionByName(logs)
+        if buckets is not None:
+            logs = logs.filter(F.col("bucket").isin(buckets))
+        return _latest(logs, SLOT_KEY)
 
     # -- readers -------------------------------------------------------------------
     def entries(self, spark: SparkSession) -> DataFrame:
@@ -75,7 +109,8 @@ class InboxProcessor:
         return spark.read.parquet(f"{self.out}/quarantine")
 
     def current_slots(self, spark: SparkSession) -> DataFrame:
-        states = _latest(spark.read.parquet(f"{self.out}/slots"), SLOT_KEY)
+        last = spark.read.parquet(f"{self.out}/slots").agg(F.max("batch")).first()[0]
+        states = self._slot_states(spark, last, None)
         return states.filter(~F.col("deleted")).select(*SLOT_KEY, "kWh", "rule")
 
     def current_series(self, spark: SparkSession) -> DataFrame:
@@ -116,10 +151,7 @@ class InboxProcessor:
                                 F.when(kept, F.col("rule")).alias("rule"),
                                 (~kept).alias("deleted"), bucket_of(F.col("id")).alias("bucket"))
         states.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.out}/slots/{part}")
-        current = _latest(spark.read.parquet(f"{self.out}/slots")
-                          .filter(F.col("bucket").isin(buckets))
-                          .filter(F.col("batch") <= batch_id), SLOT_KEY)
-        current = current.filter(~F.col("deleted"))
+        current = self._slot_states(spark, batch_id, buckets).filter(~F.col("deleted"))
         if self.series:
             meters = touched.select("id").distinct()
             resolved = current.join(meters, "id", "left_semi").select(*SLOT_KEY, "kWh", "rule")
@@ -139,6 +171,11 @@ class InboxProcessor:
                               F.coalesce(F.col("slots"), F.lit(0)).cast("long").alias("slots"),
                               F.lit(batch_id).alias("batch")))
             states.write.mode("overwrite").parquet(f"{self.out}/daily/{part}")
+        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
+            # Current states of every slot, so later batches stop reading older logs.
+            snapshot = self._slot_states(spark, batch_id, None).filter(~F.col("deleted"))
+            (snapshot.drop("batch").write.mode("overwrite").partitionBy("bucket")
+             .parquet(f"{self.out}/slots_base/upto={batch_id}"))
 
 
 def start_inbox_stream(spark: SparkSession, inbox: str, out_dir: str, checkpoint_dir: str,
