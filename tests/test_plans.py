@@ -31,7 +31,7 @@ LAZY_JOBS = [
     analytics.tariff_consumption_summary, analytics.power_utilisation, analytics.base_load,
     analytics.peak_hour_per_day, analytics.top_consumers_per_postal_code,
     analytics.readings_outside_contract, analytics.rolling_7day_consumption,
-    analytics.forecast_next_day_load,
+    analytics.forecast_next_day_load, analytics.tariff_change_impact,
     delivery.file_arrival_monitor, delivery.delivery_delays,
     delivery.approx_delivery_delay_quantiles, delivery.redelivery_changes,
 ]

@@ -11,6 +11,7 @@ from wattgrid.operators.clustering import kmeans_profiles
 from wattgrid.operators.forecast import forecast_next_day
 from wattgrid.operators.topk import top_k_per_group
 from wattgrid.plans.cohort import cohort_table
+from wattgrid.plans.inputs import meter_metadata
 from wattgrid.plans.readings import archive_readings
 
 
@@ -168,3 +169,48 @@ def forecast_next_day_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     distinct = (t.features().select("id", "timestamp", "kWh").distinct()
                 .filter(F.col("kWh").isNotNull()))
     return forecast_next_day(distinct)
+
+
+def tariff_change_impact(spark: SparkSession, tables_dir: str, window_days: int = 30) -> DataFrame:
+    """Daily consumption before and after each change of tariff or contracted power.
+
+    A change is a meter's contract profile (ordered by start date, then end date,
+    tariff and power) whose tariff or power differs from the previous profile's; the
+    change date is its start.  For each change, the meter's archived daily totals in
+    the ``window_days`` days before the change and the ``window_days`` days from it
+    on give the days with readings and the mean daily kWh on each side.  Each change
+    expands to its own window days and meets the daily totals on (meter, day), so no
+    day is paired with every change of its meter.
+    """
+    contracts = cohort_ops.standardize_contracts(meter_metadata(spark, tables_dir))
+    rows = contracts.filter(F.col("start_date").isNotNull())
+    w = Window.partitionBy("id").orderBy(
+        "start_date", F.col("end_date").asc_nulls_last(), F.col("tarriff").asc_nulls_last(),
+        F.col("p1_kw").asc_nulls_last(), F.col("cnae").asc_nulls_last(),
+        F.col("postal_code").asc_nulls_last())
+    prev_tariff = F.lag("tarriff").over(w)
+    prev_power = F.lag("p1_kw").over(w)
+    has_prev = F.lag("start_date").over(w).isNotNull()
+    changes = (rows.select("id", F.col("start_date").alias("change_date"),
+                           prev_tariff.alias("tariff_before"), F.col("tarriff").alias("tariff_after"),
+                           prev_power.alias("p1_before"), F.col("p1_kw").alias("p1_after"),
+                           has_prev.alias("_has_prev"))
+               .filter(F.col("_has_prev")
+                       & (~F.col("tariff_before").eqNullSafe(F.col("tariff_after"))
+                          | ~F.col("p1_before").eqNullSafe(F.col("p1_after"))))
+               .drop("_has_prev").distinct())
+    offsets = F.explode(F.sequence(F.lit(-window_days), F.lit(window_days - 1)))
+    windows = changes.select("*", offsets.alias("_offset")).withColumn(
+        "date", F.date_add(F.col("change_date"), F.col("_offset")))
+    daily = (archive_readings(spark, tables_dir)
+             .groupBy("id", F.col("timestamp").cast("date").alias("date"))
+             .agg(F.coalesce(F.sum("kWh"), F.lit(0.0)).alias("_kwh")))
+    joined = windows.join(daily, ["id", "date"], "left")
+    before = F.col("_offset") < 0
+    seen = F.col("_kwh").isNotNull()
+    key = ["id", "change_date", "tariff_before", "tariff_after", "p1_before", "p1_after"]
+    return (joined.groupBy(*key)
+            .agg(F.count_if(before & seen).alias("days_before"),
+                 F.avg(F.when(before, F.col("_kwh"))).alias("mean_daily_before"),
+                 F.count_if(~before & seen).alias("days_after"),
+                 F.avg(F.when(~before, F.col("_kwh"))).alias("mean_daily_after")))
