@@ -2,6 +2,7 @@
 contract cleaning and zero-day runs.  All meter ids and values are made up."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -227,3 +228,52 @@ def test_time_logic_ignores_the_session_zone(madrid_session):
     assert got == [(T(2021, 3, 28, 2), 1), (T(2021, 3, 28, 2), 1),
                    (T(2021, 10, 31, 1), 1), (T(2021, 10, 31, 2), 0)]
     test_imputation_case(spark)
+
+
+def test_contract_overlaps_match_all_pairs(spark):
+    import itertools
+    d = dt.date
+    # Made-up periods: nested, identical, touching on one day, disjoint and invalid.
+    rows = [("A", d(2020, 1, 1), d(2020, 12, 31), "9820", "48001", 3.45, "2.0TD"),
+            ("A", d(2020, 3, 1), d(2020, 3, 31), "9820", "48001", 4.6, "2.0TD"),
+            ("A", d(2020, 3, 1), d(2020, 3, 31), "9820", "48001", 5.75, "2.0TD"),
+            ("A", d(2020, 12, 31), d(2021, 6, 30), "9820", "48001", 3.45, "3.0TD"),
+            ("A", d(2022, 1, 1), d(2022, 2, 1), "9820", "48001", 3.45, "2.0TD"),
+            ("A", d(2023, 1, 1), d(2022, 1, 1), "9820", "48001", 3.45, "2.0TD"),
+            ("A", None, d(2022, 1, 1), "9820", "48001", 3.45, "2.0TD"),
+            ("B", d(2021, 1, 1), d(2021, 1, 1), "9820", None, None, None),
+            ("B", d(2021, 1, 1), d(2021, 1, 1), "9820", "01001", None, None)]
+    schema = ("id string, start_date date, end_date date, cnae string, postal_code string, "
+              "p1_kw double, tarriff string")
+    got = sorted(tuple(r) for r in cohort.contract_overlaps(spark.createDataFrame(rows, schema)).collect())
+
+    def order_key(r):
+        return tuple((v is None, v if v is not None else 0) for v in r[1:])
+
+    valid = [r for r in rows if r[1] is not None and r[2] is not None and r[1] <= r[2]]
+    want = []
+    for x, y in itertools.combinations(valid, 2):
+        if x[0] != y[0]:
+            continue
+        a, b = sorted([x, y], key=order_key)
+        lo, hi = max(a[1], b[1]), min(a[2], b[2])
+        if lo <= hi:
+            want.append((a[0], a[1], a[2], a[6], b[1], b[2], b[6], (hi - lo).days + 1))
+    assert got == sorted(want)
+
+
+def test_top_k_per_group_with_a_hot_group(spark):
+    from wattgrid.operators.topk import top_k_per_group
+    rng = random.Random(11)
+    # Made-up totals: group "hot" holds most rows, others are small; ties included.
+    rows = [("hot", f"m{i:04d}", float(rng.randint(0, 50))) for i in range(3000)]
+    rows += [(f"g{g}", f"m{g}{i}", float(rng.randint(0, 5))) for g in range(5) for i in range(7)]
+    df = spark.createDataFrame(rows, "grp string, id string, total double")
+    got = top_k_per_group(df, ["grp"], [F.col("total").desc(), F.col("id").asc()], 10,
+                          spread_col="id", buckets=16)
+    got = sorted((r.grp, r.rank, r.id) for r in got.collect())
+    want = []
+    for grp in {r[0] for r in rows}:
+        ranked = sorted((r for r in rows if r[0] == grp), key=lambda r: (-r[2], r[1]))[:10]
+        want += [(grp, i + 1, r[1]) for i, r in enumerate(ranked)]
+    assert got == sorted(want)
