@@ -240,3 +240,19 @@ def test_audit_queries_append_per_run(spark, data_root, scratch_dir):
     imp = series.imputation_stats(spark, d, audit_dir=audit, run_ts=dt.datetime(2024, 1, 1))
     assert imp.count() == n
     assert spark.read.parquet(f"{audit}/imputation_stats").select("run_ts").distinct().count() == 1
+
+
+def test_forecast_recovers_a_held_out_weekly_day(spark):
+    start = dt.datetime(2021, 3, 1)
+    # Made-up weekly pattern: the value depends only on weekday and hour.
+    def value(ts):
+        return round(0.1 + 0.01 * ts.weekday() + 0.02 * ts.hour, 4)
+    hours = [start + dt.timedelta(hours=h) for h in range(36 * 24)]
+    held_out_day = hours[-1].date()
+    train = [("M", ts, value(ts)) for ts in hours if ts.date() != held_out_day]
+    df = spark.createDataFrame(train, "id string, timestamp timestamp_ntz, kWh double")
+    got = {r.hour: (r.forecast_kwh, r.target_date) for r in forecast_next_day(df).collect()}
+    for hour in range(24):
+        kwh, target = got[hour]
+        assert target == held_out_day
+        assert math.isclose(kwh, value(dt.datetime.combine(held_out_day, dt.time(hour))), rel_tol=1e-12)
