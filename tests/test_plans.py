@@ -5,6 +5,7 @@ import pytest
 
 from wattgrid.plans import analytics, cohort, delivery, readings, series
 
+PAIR_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas",
                     "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -60,6 +61,7 @@ def unpartitioned_windows(text: str) -> int:
 def test_plan_stays_in_the_jvm_and_partitioned(spark, data_root, job):
     text = plan_text(job(spark, f"{data_root}/sf0.001"))
     assert not [op for op in PYTHON_OPERATORS if op in text]
+    assert not [op for op in PAIR_JOINS if op in text]
     if job.__name__ not in SINGLE_PARTITION_WINDOWS_ALLOWED:
         assert unpartitioned_windows(text) == 0
 
