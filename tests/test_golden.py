@@ -277,3 +277,70 @@ def test_top_k_per_group_with_a_hot_group(spark):
         ranked = sorted((r for r in rows if r[0] == grp), key=lambda r: (-r[2], r[1]))[:10]
         want += [(grp, i + 1, r[1]) for i, r in enumerate(ranked)]
     assert got == sorted(want)
+
+
+def _rules_by_hand(entries):
+    """The source-priority rules written out plainly: (kWh, rule) for one slot whose
+    entries are (type, energy_in, dcm) in slot order."""
+    if len(entries) == 1:
+        return entries[0][1], "unique"
+
+    def of(t):
+        return [e for e in entries if e[0] == t]
+
+    def mean(group):
+        values = [e[1] for e in group]
+        return (None if any(v is None for v in values) else sum(values) / len(values))
+
+    def ranked(group, prefix):
+        if len(group) == 1:
+            return group[0][1], f"{prefix}_wins"
+        usable = [e for e in group if e[2] is not None]
+        if not usable:
+            return None, "error"
+        best = min(e[2] for e in usable)
+        v = next(e[1] for e in usable if e[2] == best)
+        if v is None:
+            return None, "error"
+        equal = sum(1 for e in group if e[1] == v)
+        return v, f"{prefix}_min" if equal == 1 else f"{prefix}_mean"
+
+    if of("P5D"):
+        g = of("P5D")
+        return (g[0][1], "p5d_wins") if len(g) == 1 else (mean(g), "p5d_mean")
+    if of("F5D"):
+        return ranked(of("F5D"), "f5d")
+    if of("P1D"):
+        return ranked(of("P1D"), "p1d")
+    if of("A5D"):
+        g = of("A5D")
+        return (g[0][1], "a5d_wins") if len(g) == 1 else (mean(g), "a5d_mean")
+    values = [e[1] for e in entries]
+    if all(v is not None for v in values) and all(v == values[0] for v in values):
+        return values[0], "equal_in"
+    return None, "skipped"
+
+
+def test_reconciliation_matches_rules_written_out(spark):
+    rng = random.Random(5)
+    types = ["A5D", "B5D", "F5D", "P5D", "RF5D", "F1", "P1", "P1D"]
+    slots, rows = {}, []
+    for s in range(400):
+        n = rng.choice([1, 1, 2, 2, 3, 4, 6])
+        entries = []
+        for pos in range(n):
+            typ = rng.choice(types)
+            kwh = rng.choice([None, 0.25, 0.5, 0.5, 0.75, 1.0])
+            dcm = None if typ == "P5D" else rng.choice([None, 1.0, 1.0, 2.0, 3.0])
+            entries.append((typ, kwh, dcm))
+            rows.append((f"S{s:03d}", T(2021, 1, 1), 0, typ, kwh, 0.0, dcm, f"f{pos:02d}", 1))
+        slots[f"S{s:03d}"] = entries
+    schema = ("id string, dt timestamp_ntz, fl int, type string, energy_in double, "
+              "energy_out double, dcm double, first_file string, first_line int")
+    decided = reconcile.decide_slots(reconcile.collect_slots(spark.createDataFrame(rows, schema)))
+    got = {r.id: (r.kWh, r.rule) for r in decided.collect()}
+    for sid, entries in slots.items():
+        kwh, rule = _rules_by_hand(entries)
+        assert got[sid][1] == rule, (sid, entries)
+        if rule not in ("error", "skipped"):
+            assert (got[sid][0] is None and kwh is None) or got[sid][0] == pytest.approx(kwh), sid
