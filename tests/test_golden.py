@@ -344,3 +344,83 @@ def test_reconciliation_matches_rules_written_out(spark):
         assert got[sid][1] == rule, (sid, entries)
         if rule not in ("error", "skipped"):
             assert (got[sid][0] is None and kwh is None) or got[sid][0] == pytest.approx(kwh), sid
+
+
+def _impute_by_hand(rows):
+    """Imputation rules written out plainly for one meter: rows are (dt, fl, kWh)."""
+    import numpy as np
+    by_dt = {}
+    for t, _, v in rows:
+        by_dt.setdefault(t, []).append(v)
+    survivors = {}
+    for t, values in by_dt.items():
+        distinct = {v for v in values if v is not None}
+        if len(distinct) <= 1:
+            survivors[t] = next(iter(distinct)) if distinct else None
+    if not survivors:
+        return {}
+    lo, hi = min(survivors), max(survivors)
+    grid = []
+    t = lo
+    while t <= hi:
+        grid.append(t)
+        t += dt.timedelta(hours=1)
+    observed = {t: v for t, v in survivors.items() if v is not None}
+    mean = sum(observed.values()) / len(observed) if observed else None
+    week = dt.timedelta(hours=168)
+    out = {}
+    for t in grid:
+        v = survivors.get(t)
+        if v is not None:
+            out[t] = (v, 0)
+            continue
+        p = f = None
+        k = t - week
+        while k >= lo:
+            if k in observed:
+                p = observed[k]
+                break
+            k -= week
+        k = t + week
+        while k <= hi:
+            if k in observed:
+                f = observed[k]
+                break
+            k += week
+        if p is not None and f is not None:
+            value = float(np.round((p + f) / 2, 3))
+        elif p is not None or f is not None:
+            value = p if p is not None else f
+        else:
+            value = None if mean is None else float(np.round(mean, 3))
+        out[t] = (value, 1)
+    return out
+
+
+def test_imputation_matches_rules_written_out(spark):
+    rng = random.Random(9)
+    rows, expected = [], {}
+    for m in range(6):
+        meter = f"M{m}"
+        start = T(2021, 1, 4) + dt.timedelta(hours=rng.randint(0, 30))
+        mine = []
+        for h in range(rng.randint(200, 900)):
+            if rng.random() < 0.55:
+                continue
+            t = start + dt.timedelta(hours=h)
+            v = rng.choice([None, 0.001, 0.002, 0.003, 0.1234, 1.5, 2.25])
+            mine.append((t, 0, v))
+            if rng.random() < 0.05:  # a second report of the same hour with the other flag
+                mine.append((t, 1, rng.choice([v, 0.5])))
+        rows += [(meter, t, f, v) for t, f, v in mine]
+        expected[meter] = _impute_by_hand(mine)
+    resolved = spark.createDataFrame(rows, "id string, dt timestamp_ntz, fl int, kWh double")
+    got = {}
+    for r in impute.impute_series(resolved).collect():
+        got.setdefault(r.id, {})[r.dt] = (r.kWh, r.imp)
+    for meter, want in expected.items():
+        have = got.get(meter, {})
+        assert set(have) == set(want), meter
+        for t, (value, imp) in want.items():
+            assert have[t][1] == imp, (meter, t)
+            assert (have[t][0] is None and value is None) or have[t][0] == pytest.approx(value), (meter, t)
