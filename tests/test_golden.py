@@ -424,3 +424,79 @@ def test_imputation_matches_rules_written_out(spark):
         for t, (value, imp) in want.items():
             assert have[t][1] == imp, (meter, t)
             assert (have[t][0] is None and value is None) or have[t][0] == pytest.approx(value), (meter, t)
+
+
+LAYOUT_FIELDS = {  # type: (time, flag, in, out, dcm, seconds, Wh)
+    "A5D": (1, 2, 3, 4, 9, False, True), "B5D": (1, 2, 3, 4, 9, False, True),
+    "F5D": (1, 2, 3, 4, 9, False, True), "RF5D": (1, 2, 3, 4, 9, False, True),
+    "P5D": (1, 2, 3, 4, None, False, True), "F1": (2, 3, 4, 5, 12, True, False),
+    "P1": (2, 3, 4, 6, 20, True, False), "P1D": (2, 3, 4, 6, 20, True, False)}
+
+
+def _parse_by_hand(file_type, line):
+    """The line rules written out plainly: (reason, dt, fl, energy_in, energy_out, dcm)."""
+    import re
+    ti, fi, ii, oi, di, sec, wh = LAYOUT_FIELDS[file_type]
+    f = line.strip(" \t\r\n\x0b\x0c").split(";")
+    if len(f) < oi + 1:
+        return ("short",)
+    if f[0].strip() == "":
+        return ("no_id",)
+    shape = r"\d{4}/\d{2}/\d{2} \d{2}:\d{2}:[0-5]\d" if sec else r"\d{4}/\d{2}/\d{2} \d{2}:\d{2}"
+    try:
+        if not re.fullmatch(shape, f[ti]):
+            raise ValueError
+        wall = dt.datetime.strptime(f[ti][:16], "%Y/%m/%d %H:%M")
+    except ValueError:
+        return ("bad_time",)
+    flag = f[fi].strip()
+    if flag not in ("0", "1"):
+        return ("bad_flag",)
+    number = r"[+-]?(\d+(\.\d*)?|\.\d+)"
+
+    def num(i):
+        if i is None or i >= len(f) or f[i].strip() == "":
+            return None
+        if not re.fullmatch(number, f[i].strip()):
+            raise ValueError
+        return float(f[i].strip())
+    try:
+        e_in, e_out, dcm = num(ii), num(oi), num(di)
+    except ValueError:
+        return ("bad_number",)
+    if e_in is not None and wh:
+        e_in = e_in / 1000
+    stamp = wall - dt.timedelta(hours=1) if flag == "1" else wall
+    return (None, stamp, int(flag), e_in, e_out, dcm)
+
+
+def test_parser_matches_rules_written_out(spark):
+    rng = random.Random(13)
+    rows, expected = [], {}
+    for n in range(600):
+        typ = rng.choice(list(LAYOUT_FIELDS))
+        ti, fi, ii, oi, di, sec, _ = LAYOUT_FIELDS[typ]
+        width = max(oi, di or 0) + 1 + rng.choice([0, 0, 0, 3, 40])
+        fields = ["0"] * width
+        # Made-up meter lines with assorted damage.
+        fields[0] = rng.choice(["ES0001", "ES0002", "", " "])
+        day = rng.choice(["2021/03/28", "2021/02/30", "2021-03-28", "2021/10/31"])
+        clock = rng.choice(["02:00", "03:00", "24:00", "23:59", "2:00"])
+        fields[ti] = f"{day} {clock}" + (rng.choice([":00", ":59", ":60"]) if sec else "")
+        fields[fi] = rng.choice(["0", "1", "1", "2", "S", "", " 1"])
+        fields[ii] = rng.choice(["250", "1200.0", "", "3,5", ".5", "7."])
+        fields[oi] = rng.choice(["0", "", "x"])
+        if di is not None and di < width:
+            fields[di] = rng.choice(["", "1", "2", "a"])
+        if rng.random() < 0.1:
+            fields = fields[:rng.randint(1, oi)]
+        line = ";".join(fields) + rng.choice(["", "\r", "  "])
+        name = f"{typ}_x.{n % 3}"
+        rows.append((name, n, line))
+        expected[(name, n)] = _parse_by_hand(typ, line)
+    classified = ingest.classify_lines(spark.createDataFrame(rows, "file_name string, line_no int, line string"))
+    for r in classified.collect():
+        want = expected[(r.file_name, r.line_no)]
+        assert r.reason == want[0], (r.line, want)
+        if want[0] is None:
+            assert (r.dt, r.fl, r.energy_in, r.energy_out, r.dcm) == want[1:], r.line
