@@ -82,7 +82,7 @@ def search_block(k: int, trees: int, share: float, seed: int) -> Callable[[pa.Ta
     return search
 
 
-def nearest(vectors: DataFrame, asks: Column, k: int = 20, trees: int = 32, share: float = 0.8,
+def nearest(vectors: DataFrame, asks: Column, k: int = 20, trees: int = 32, share: float = 1.1,
             block: int = 20_000, query_block: int = 5_000, seed: int = 5) -> DataFrame:
     """The ``k`` nearest found for each row where ``asks`` holds: query_id, rank, vec_id, score.
 

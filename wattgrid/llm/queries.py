@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattgrid.llm import line_chunks, mixing, neighbors, pieces, quality, token_counts
+from wattgrid.llm import (
+    byte_repeats, line_chunks, mixing, neighbors, passages, pieces, quality, token_counts)
 from wattgrid.llm.common import count_words
 from wattgrid.session import table_path
 
@@ -51,3 +52,13 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors found for every embedding whose id is divisible by 20."""
     vectors = spark.read.parquet(table_path(tables_dir, "embeddings"))
     return neighbors.nearest(vectors, F.col("vec_id") % 20 == 0)
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without 13-word passages of earlier documents."""
+    return passages.remove_passages(_documents(spark, tables_dir)).drop("kept")
+
+
+def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without 100-byte strings that start earlier."""
+    return byte_repeats.remove_strings(_documents(spark, tables_dir)).drop("kept")
