@@ -25,7 +25,7 @@ SPACE = "▁"
 SPELLED = 1e-5  # weight of a character without a piece, which is spelled in bytes
 # Lattice edges remembered per Python worker before starting afresh, and characters of
 # text sampled at once.
-REMEMBERED_EDGES = 8_000_000
+REMEMBERED_EDGES = 12_000_000
 CHARS_AT_ONCE = 2_000_000
 
 
@@ -64,10 +64,22 @@ class Pieces:
         self.step, self.leads_to = steps.reshape(-1, 2).T.copy()
         self.piece_at = np.array([self.ids.get(t, -1) for t in states], np.int64)
         self.weight = np.array(self.weights)
-
-    def decode(self, ids: list[int]) -> str:
-        """The text that was encoded to ``ids``."""
-        return b"".join(map(self.bytes.__getitem__, ids)).decode()[1:]
+        self.joined = np.frombuffer(b"".join(self.bytes), np.uint8)
+        self.width = np.array(list(map(len, self.bytes)))
+        self.begin = np.cumsum(self.width) - self.width
+
+    def decode(self, rows: pa.ListArray) -> list[str | None]:
+        """The texts that were encoded to ``rows``."""
+        ids, offsets = rows.values.to_numpy(), rows.offsets.to_numpy()
+        ids, offsets = ids[offsets[0]:offsets[-1]], offsets - offsets[0]
+        width = self.width[ids]
+        stop = np.concatenate([[0], np.cumsum(width)])
+        # Where each byte of the output lies in the joined pieces.
+        spot = np.arange(stop[-1]) + np.repeat(self.begin[ids] - stop[:-1], width)
+        text, cuts = self.joined[spot].tobytes(), stop[offsets].tolist()
+        # The first byte is the space that every text is encoded with.
+        return [text[a + 1:b].decode() if known else None
+                for a, b, known in zip(cuts, cuts[1:], rows.is_valid().to_pylist())]
 
 
 class Lattices(dict):
@@ -236,7 +248,7 @@ def decode(ids: Column, model: bytes) -> Column:
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = Pieces(model)
         for rows in batches:
-            yield pa.array([pieces.decode(r.values.tolist()) if r.is_valid else None for r in rows], pa.string())
+            yield pa.array(pieces.decode(rows), pa.string())
 
     return text(ids)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattgrid.llm import (
-    byte_repeats, line_chunks, mixing, neighbors, passages, pieces, quality, token_counts)
+    byte_repeats, line_chunks, mixing, near_copies, neighbors, passages, pieces, quality, token_counts)
 from wattgrid.llm.common import count_words
 from wattgrid.session import table_path
 
@@ -62,3 +62,8 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
 def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of every document without 100-byte strings that start earlier."""
     return byte_repeats.remove_strings(_documents(spark, tables_dir)).drop("kept")
+
+
+def near_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near copies that every document belongs to, and its number of links."""
+    return near_copies.similar_documents(_documents(spark, tables_dir))
