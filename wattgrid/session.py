@@ -36,25 +36,14 @@ def build_session(master: str | None = None, app_name: str = "wattgrid",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder configured for the cluster.
+    """The shared folder below which jobs store working tables.
 
-    When none is configured and the session runs in local mode (one machine, so a
-    local folder is visible to every task), a fresh temporary folder is set as the
-    checkpoint folder.  On a cluster it raises instead: a machine-local folder would
-    not be shared by the executors.
+    It is the cluster's ``spark.checkpoint.dir``; where that is not set, a folder of the
+    SQL warehouse, which every executor can reach too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext.getCheckpointDir()
-        root = jdir if jdir else None
-    if not root and spark.sparkContext.master.startswith("local"):
-        import tempfile
-        root = tempfile.mkdtemp(prefix="wattgrid-checkpoints-")
-        spark.sparkContext.setCheckpointDir(root)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by all executors "
-            "or pass an explicit output folder")
+    root = (spark.conf.get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getCheckpointDir()
+            or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_working_tables")
     return root.rstrip("/")
 
 
