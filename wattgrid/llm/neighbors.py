@@ -60,15 +60,30 @@ def search_block(k: int, trees: int, share: float, seed: int) -> Callable[[pa.Ta
         vectors, ids = vectors[~asks], ids[~asks]
         found: list[tuple] = []
         if len(ids) and len(queries):
+            # Equal vectors are one entry of the forest; only their k + 1 smallest ids can be
+            # among the k nearest of another row.
+            order = np.argsort(ids, kind="stable")
+            vectors, ids = vectors[order], ids[order]
+            _, entry = np.unique(vectors.view(f"V{vectors.itemsize * vectors.shape[1]}").ravel(), return_inverse=True)
+            order = np.argsort(entry, kind="stable")
+            begin = np.flatnonzero(np.diff(entry[order], prepend=-1))
+            place = np.arange(len(order)) - np.repeat(begin, np.diff(begin, append=len(order)))
+            order = order[place <= k]
+            vectors, ids, entry = vectors[order], ids[order], entry[order]
+            distinct = np.unique(entry, return_index=True)[1]
+            # One more component makes all lengths equal, so that the smallest angle to a query
+            # is the largest inner product.
+            length = (vectors[distinct] ** 2).sum(axis=1)
+            level = np.sqrt(length.max() - length)[:, None]
             rough, size = vectors.astype(np.float32), np.abs(vectors).sum(axis=1).max()
-            forest = Forest(rough, trees, seed)
-            low, high = forest.ranges(queries.astype(np.float32), int(np.ceil(share * len(ids))))
+            forest = Forest(np.hstack([vectors[distinct], level]).astype(np.float32), trees, seed)
+            low, high = forest.ranges(np.pad(queries, ((0, 0), (0, 1))).astype(np.float32),
+                                      int(np.ceil(share * len(distinct))))
             for q, (query, own) in enumerate(zip(queries, query_ids)):
-                seen = np.zeros(len(ids), bool)
+                seen = np.zeros(len(distinct), bool)
                 for order, lo, hi in zip(forest.order, low[:, q], high[:, q]):
                     seen[order[lo:hi]] = True
-                seen &= ids != own
-                near = np.flatnonzero(seen)
+                near = np.flatnonzero(seen[entry] & (ids != own))
                 # Single precision is enough to leave out what can't be among the k nearest.
                 about = rough[near] @ query.astype(np.float32)
                 if len(near) > k:

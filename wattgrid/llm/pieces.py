@@ -25,8 +25,9 @@ SPACE = "▁"
 SPELLED = 1e-5  # weight of a character without a piece, which is spelled in bytes
 # Lattice edges remembered per Python worker before starting afresh, and characters of
 # text sampled at once.
-REMEMBERED_EDGES = 12_000_000
-CHARS_AT_ONCE = 2_000_000
+REMEMBERED_EDGES = 8_000_000
+CHARS_AT_ONCE = 1_000_000
+ROWS_AT_ONCE = 200  # rows decoded at once
 
 
 class Pieces:
@@ -248,7 +249,9 @@ def decode(ids: Column, model: bytes) -> Column:
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = Pieces(model)
         for rows in batches:
-            yield pa.array(pieces.decode(rows), pa.string())
+            # Long texts take ten times their size while they are put together.
+            done = [pieces.decode(rows.slice(i, ROWS_AT_ONCE)) for i in range(0, len(rows), ROWS_AT_ONCE)]
+            yield pa.array(chain.from_iterable(done), pa.string())
 
     return text(ids)
 
