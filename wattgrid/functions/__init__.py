@@ -1,19 +1 @@
-"""Column -> Column helpers shared by the operators."""
-
-from wattgrid.functions.contracts import (
-    null_if_missing, pad_postal_code, parse_mixed_date, parse_power)
-from wattgrid.functions.numbers import nan_to_null, round_half_even
-from wattgrid.functions.text import (
-    base_name, blank_or_number, field_at, format_number, is_blank, parse_number,
-    prefix_before, split_fields, strip_ws)
-from wattgrid.functions.times import (
-    epoch_seconds, format_minutes, format_seconds, hour_of_week, month_start,
-    parse_wall_clock, summer_flag, to_standard_time)
-
-__all__ = [
-    "base_name", "blank_or_number", "epoch_seconds", "field_at",
-    "format_minutes", "format_number", "format_seconds", "hour_of_week", "is_blank",
-    "month_start", "nan_to_null", "null_if_missing", "pad_postal_code", "parse_mixed_date",
-    "parse_number", "parse_power", "parse_wall_clock", "prefix_before", "round_half_even",
-    "split_fields", "strip_ws", "summer_flag", "to_standard_time",
-]
+"""Column functions: text, numbers, times and contract values."""

@@ -38,14 +38,8 @@ def _sq_dist(profile: Column, centre: list[float]) -> Column:
 
 def _assign(profile: Column, centres: list[list[float]]) -> Column:
     """Index of the nearest centre; ties go to the lower index."""
-    dists = [_sq_dist(profile, c) for c in centres]
-    best_idx = F.lit(0)
-    best = dists[0]
-    for i in range(1, len(dists)):
-        closer = dists[i] < best
-        best_idx = F.when(closer, F.lit(i)).otherwise(best_idx)
-        best = F.when(closer, dists[i]).otherwise(best)
-    return best_idx
+    return F.array_min(F.array(*[F.struct(_sq_dist(profile, c).alias("distance"), F.lit(i).alias("at"))
+                                 for i, c in enumerate(centres)]))["at"]
 
 
 def kmeans_profiles(hour_means: DataFrame, k: int = 4, max_rounds: int = 50) -> DataFrame:

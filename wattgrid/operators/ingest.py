@@ -115,8 +115,12 @@ def file_load_status(files: DataFrame, lines: DataFrame) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("lines"),
                    F.count_if(F.col("reason").isNull()).alias("accepted"),
                    F.count_if(F.col("reason").isNotNull()).alias("rejected")))
-    sel = select_exchange_files(files)
-    joined = sel.join(counts, "file_name", "left")
+    return load_status(files, counts)
+
+
+def load_status(files: DataFrame, counts: DataFrame) -> DataFrame:
+    """Status of each selected file from its counts of lines, accepted and rejected."""
+    joined = select_exchange_files(files).join(counts, "file_name", "left")
     lines_c = F.coalesce(F.col("lines"), F.lit(0)).cast("long")
     acc = F.coalesce(F.col("accepted"), F.lit(0)).cast("long")
     rej = F.coalesce(F.col("rejected"), F.lit(0)).cast("long")

@@ -33,6 +33,11 @@ def is_series_member(member) -> "F.Column":
     return F.coalesce(base_name(member).rlike(SERIES_MEMBER), F.lit(False))
 
 
+def is_published_series(member) -> "F.Column":
+    """Series members in the archive's own folder, ``series/<id>.csv``."""
+    return F.coalesce(member.rlike(r"^series/[^./]+\.csv$"), F.lit(False))
+
+
 def load_meter_archive(archive_rows: DataFrame) -> DataFrame:
     """One long readings table with a meter id column, from per-meter members.
 

@@ -25,19 +25,15 @@ class _Inputs:
         self.readings = ops.gather_cohort_readings(archive_readings(spark, tables_dir), meters)
         self.daily = ops.daily_totals(self.readings)
         self.runs = ops.zero_day_runs(self.daily)
-        flagged = ops.meters_with_zero_runs(self.runs)
         # Feature meters: cohort meters with readings and no zero-day run.
-        self.feature_ids = (self.readings.select("id").distinct()
-                            .join(flagged.select("id"), "id", "left_anti"))
-        self.feature_readings = self.readings.join(self.feature_ids, "id", "left_semi")
-
-    def features(self) -> DataFrame:
-        flagged = ops.meters_with_zero_runs(self.runs)
-        return ops.household_features(self.readings, flagged, self.cohort)
+        flagged = ops.meters_with_zero_runs(self.runs).select("id")
+        self.feature_readings = self.readings.join(flagged, "id", "left_anti")
+        self.feature_daily = self.daily.join(flagged, "id", "left_anti")
 
     def meter_attribute(self, column: str, keep_null: bool) -> DataFrame:
-        """Distinct (id, attribute) pairs of the feature meters' cohort rows."""
-        rows = self.cohort.join(self.feature_ids, "id", "left_semi")
+        """Distinct (id, attribute) pairs of the cohort; an inner join with readings or
+        totals leaves those of the feature meters."""
+        rows = self.cohort
         if not keep_null:
             rows = rows.filter(F.col(column).isNotNull())
         return rows.select("id", column).distinct()
@@ -83,7 +79,7 @@ def postal_area_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tariff_consumption_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Households, meter-days and mean daily kWh per access tariff."""
     t = _Inputs(spark, tables_dir)
-    daily = t.daily.join(t.feature_ids, "id", "left_semi")
+    daily = t.feature_daily
     tariffs = t.meter_attribute("tarriff", keep_null=True)
     return (daily.join(tariffs, "id")
             .groupBy("tarriff")
@@ -144,7 +140,7 @@ def readings_outside_contract(spark: SparkSession, tables_dir: str) -> DataFrame
 def rolling_7day_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seven calendar-day rolling kWh per feature household and day."""
     t = _Inputs(spark, tables_dir)
-    daily = t.daily.join(t.feature_ids, "id", "left_semi")
+    daily = t.feature_daily
     day_no = F.datediff(F.col("date"), F.lit("1970-01-01").cast("date"))
     w = Window.partitionBy("id").orderBy(day_no).rangeBetween(-6, 0)
     return daily.select("id", "date", F.sum("kwh_day").over(w).alias("kwh_7d"),
@@ -155,7 +151,7 @@ def cluster_daily_profiles(spark: SparkSession, tables_dir: str, k: int = 4,
                            max_rounds: int = 50) -> DataFrame:
     """Four load-shape clusters of the feature households' normalized daily profiles."""
     t = _Inputs(spark, tables_dir)
-    distinct = (t.features().select("id", "timestamp", "kWh").distinct()
+    distinct = (t.feature_readings.select("id", "timestamp", "kWh").distinct()
                 .filter(F.col("kWh").isNotNull()))
     means = (distinct.groupBy("id", F.hour("timestamp").alias("hour"))
              .agg(F.avg("kWh").alias("mean")))
@@ -166,7 +162,7 @@ def forecast_next_day_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-day hourly forecast per feature household (see
     :func:`wattgrid.operators.forecast.forecast_next_day`)."""
     t = _Inputs(spark, tables_dir)
-    distinct = (t.features().select("id", "timestamp", "kWh").distinct()
+    distinct = (t.feature_readings.select("id", "timestamp", "kWh").distinct()
                 .filter(F.col("kWh").isNotNull()))
     return forecast_next_day(distinct)
 
@@ -203,8 +199,9 @@ def tariff_change_impact(spark: SparkSession, tables_dir: str, window_days: int
     windows = changes.select("*", offsets.alias("_offset")).withColumn(
         "date", F.date_add(F.col("change_date"), F.col("_offset")))
     daily = (archive_readings(spark, tables_dir)
+             .filter(F.col("kWh").isNotNull())  # a day of nulls isn't a day without consumption
              .groupBy("id", F.col("timestamp").cast("date").alias("date"))
-             .agg(F.coalesce(F.sum("kWh"), F.lit(0.0)).alias("_kwh")))
+             .agg(F.sum("kWh").alias("_kwh")))
     joined = windows.join(daily, ["id", "date"], "left")
     before = F.col("_offset") < 0
     seen = F.col("_kwh").isNotNull()
@@ -214,3 +211,19 @@ def tariff_change_impact(spark: SparkSession, tables_dir: str, window_days: int
                  F.avg(F.when(before, F.col("_kwh"))).alias("mean_daily_before"),
                  F.count_if(~before & seen).alias("days_after"),
                  F.avg(F.when(~before, F.col("_kwh"))).alias("mean_daily_after")))
+
+
+def consumption_by_tariff_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly hours and kWh of each cohort household in the peak, flat and valley hours of
+    the 2.0TD tariff, by the Madrid clock, with each period's share of the month."""
+    readings = (_Inputs(spark, tables_dir).readings.filter(F.col("kWh").isNotNull())
+                .select("id", "timestamp", "kWh").distinct())
+    local = F.convert_timezone(F.lit("UTC"), F.lit("Europe/Madrid"), F.col("timestamp") - F.expr("INTERVAL 1 HOUR"))
+    hour = F.hour("local")
+    period = (F.when((F.weekday("local") >= 5) | (hour < 8), "valley")
+              .when(hour.between(10, 13) | hour.between(18, 21), "peak").otherwise("flat"))
+    totals = (readings.withColumn("local", local)
+              .groupBy("id", F.trunc(F.col("local").cast("date"), "month").alias("month"), period.alias("period"))
+              .agg(F.count(F.lit(1)).alias("hours"), F.sum("kWh").alias("kwh")))
+    of_month = F.sum("kwh").over(Window.partitionBy("id", "month"))
+    return totals.withColumn("share", F.when(of_month != 0, F.col("kwh") / of_month))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattgrid.operators import cohort as ops
-from wattgrid.plans.inputs import meter_metadata, output_dir, write_parquet
+from wattgrid.operators import readings as reading_ops
+from wattgrid.plans.inputs import archive_rows, meter_metadata, output_dir, write_parquet
 
 
 def standardize_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,13 +68,38 @@ def contract_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_meters_by_postal_code(spark: SparkSession, tables_dir: str,
-                                          rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct cohort households per postal code (HyperLogLog++).
+                                          rsd: float = 0.01, small: int = 1_000) -> DataFrame:
+    """Distinct cohort households per postal code: exact up to about ``small`` of them,
+    estimated beyond by a HyperLogLog++ sketch.
 
-    With a relative standard deviation of 1% the sketch is exact for small counts
-    and within a few percent for large ones; it merges map-side, so no distinct
-    (id, postal code) set is ever shuffled whole.
+    Sketches merge map-side.  Only the ids of small postal codes are compared exactly.
     """
     cohort = cohort_table(spark, tables_dir).filter(F.col("postal_code").isNotNull())
-    return (cohort.groupBy("postal_code")
-            .agg(F.approx_count_distinct("id", rsd).cast("long").alias("approx_households")))
+    estimate = (cohort.groupBy("postal_code")
+                .agg(F.approx_count_distinct("id", rsd).cast("long").alias("approx_households")))
+    exact = (cohort.join(estimate.filter(F.col("approx_households") <= small), "postal_code", "left_semi")
+             .groupBy("postal_code").agg(F.count_distinct("id").alias("exact")))
+    return (estimate.join(exact, "postal_code", "left")
+            .select("postal_code", F.coalesce("exact", "approx_households").alias("approx_households")))
+
+
+def cohort_attrition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contract rows and meters left after each selection step, from raw metadata to the
+    feature households."""
+    contracts = standardize_contracts(spark, tables_dir)
+    active = contracts.filter(F.col("end_date").between(F.lit(ops.CUTOFF), F.lit(ops.MAX_END)))
+    households = ops.household_contracts(contracts)
+    one_year = households.filter(F.col("days_from_ref_to_end") >= ops.MIN_COVERAGE_DAYS)
+    cohort = ops.select_cohort(contracts)
+    readings = reading_ops.gather_cohort_readings(
+        reading_ops.load_meter_archive(archive_rows(spark, tables_dir)), ops.cohort_meters(cohort))
+    daily = reading_ops.daily_totals(readings)
+    with_readings = cohort.join(daily.select("id").distinct(), "id", "left_semi")
+    flagged = reading_ops.meters_with_zero_runs(reading_ops.zero_day_runs(daily))
+    steps = {"standardized": contracts, "active": active, "household": households, "one_year": one_year,
+             "profile": cohort, "with_readings": with_readings,
+             "features": with_readings.join(flagged, "id", "left_anti")}
+    left = [rows.agg(F.lit(i).alias("step"), F.lit(name).alias("name"), F.count(F.lit(1)).alias("rows"),
+                     F.count_distinct("id").alias("meters"))
+            for i, (name, rows) in enumerate(steps.items(), start=1)]
+    return reduce(DataFrame.unionAll, left)

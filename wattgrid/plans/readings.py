@@ -148,7 +148,7 @@ def top_values_per_column(spark: SparkSession, tables_dir: str, k: int = 5,
 def meter_series_span(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per archived series: first and last hour, rows, distinct, missing and
     repeated hours, null and imputed rows."""
-    rows = archive_rows(spark, tables_dir).filter(ops.is_series_member(F.col("member")))
+    rows = archive_rows(spark, tables_dir).filter(ops.is_published_series(F.col("member")))
     rows = rows.select(ops.member_meter_id(F.col("member")).alias("id"), "index", "kWh", "imp")
     per = (rows.groupBy("id")
            .agg(F.min("index").alias("first_ts"), F.max("index").alias("last_ts"),
@@ -173,7 +173,7 @@ def summer_flag_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archive_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of missing hours between consecutive present hours of each series."""
-    rows = archive_rows(spark, tables_dir).filter(ops.is_series_member(F.col("member")))
+    rows = archive_rows(spark, tables_dir).filter(ops.is_published_series(F.col("member")))
     hours = rows.select(ops.member_meter_id(F.col("member")).alias("id"), "index").distinct()
     w = Window.partitionBy("id").orderBy("index")
     prev = F.lag("index").over(w)
@@ -201,13 +201,16 @@ def sample_readings(spark: SparkSession, tables_dir: str, fraction: float = 0.01
                     seed: int = 42) -> DataFrame:
     """Reproducible Bernoulli sample of the cohort readings.
 
-    Each row is kept when a seeded 64-bit hash of its values falls below
-    ``fraction``, so the choice does not depend on partitioning or row order.
+    Each row is kept when a seeded 64-bit hash of its values and of its number among
+    equal rows falls below ``fraction``, so the choice does not depend on partitioning or
+    row order, and repeated rows are chosen one by one.
     """
-    readings = cohort_readings(spark, tables_dir)
-    h = F.xxhash64(F.lit(seed), "id", "timestamp", "kWh")
+    values = ["id", "timestamp", "kWh"]
+    copies = cohort_readings(spark, tables_dir).groupBy(*values).count()
+    readings = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("count"))))
+    h = F.xxhash64(F.lit(seed), *values, "copy")
     u = (F.pmod(h, F.lit(1 << 53)).cast("double")) / float(1 << 53)
-    return readings.filter(u < F.lit(fraction))
+    return readings.filter(u < F.lit(fraction)).select(*values)
 
 
 def approx_kwh_quantiles_by_tariff(spark: SparkSession, tables_dir: str,
@@ -217,9 +220,13 @@ def approx_kwh_quantiles_by_tariff(spark: SparkSession, tables_dir: str,
     ``percentile_approx`` keeps a mergeable quantile sketch per group, so a tariff
     holding most readings is summarized map-side instead of sorted in one task.
     """
-    features = features_table(spark, tables_dir)
-    readings = (features.filter(F.col("kWh").isNotNull())
-                .select("id", "timestamp", "kWh", "tarriff").distinct())
+    cohort = cohort_table(spark, tables_dir)
+    readings = cohort_readings(spark, tables_dir)
+    flagged = ops.meters_with_zero_runs(ops.zero_day_runs(ops.daily_totals(readings)))
+    # Repeated readings go before the join, which then can't multiply them.
+    readings = (readings.filter(F.col("kWh").isNotNull()).join(flagged, "id", "left_anti")
+                .select("id", "timestamp", "kWh").distinct()
+                .join(cohort.select("id", "tarriff").distinct(), "id"))
     q = F.percentile_approx("kWh", [0.5, 0.9, 0.99], accuracy)
     per = readings.groupBy("tarriff").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return per.select("tarriff", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),

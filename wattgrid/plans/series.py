@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattgrid.operators import impute, ingest, reconcile
 from wattgrid.plans.inputs import exchange_files, exchange_lines, output_dir, write_parquet
+from wattgrid.sources.exchange_files import read_exchange_files
 
 
 def select_exchange_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,21 +21,22 @@ def entries_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.parse_exchange_entries(exchange_lines(spark, tables_dir))
 
 
-def _write_classified(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+def _write_classified(lines: DataFrame, out: str) -> DataFrame:
     """Write every selected line once, partitioned by outcome (entry or quarantine),
     keeping the raw text only for quarantined lines; return the stored table."""
-    classified = ingest.classify_lines(exchange_lines(spark, tables_dir)).withColumn(
+    classified = ingest.classify_lines(lines).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("entry")).otherwise(F.lit("quarantine"))
     ).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
     classified.write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/lines")
-    return spark.read.parquet(f"{out}/lines")
+    # Declared, so that a delivery without any exchange line reads as an empty table.
+    return lines.sparkSession.read.schema(classified.schema).parquet(f"{out}/lines")
 
 
 def parse_exchange_entries(spark: SparkSession, tables_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """Parse the selected exchange files: writes the entries and the quarantined lines
     (one stored table partitioned by outcome) and returns the entries as stored."""
-    stored = _write_classified(spark, tables_dir, output_dir(spark, "entries", out_dir))
+    stored = _write_classified(exchange_lines(spark, tables_dir), output_dir(spark, "entries", out_dir))
     return stored.filter(F.col("outcome") == "entry").select(*ingest.ENTRY_OUTPUT)
 
 
@@ -81,8 +83,7 @@ def reconciliation_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _append_run(df: DataFrame, path: str, run_ts: _dt.datetime | None) -> DataFrame:
     """Append ``df`` with a run timestamp to the audit table at ``path`` and return
     this run's rows as stored, without the timestamp."""
-    ts = run_ts or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    stamp = F.lit(ts).cast("timestamp")
+    stamp = F.lit(run_ts or _dt.datetime.now(_dt.timezone.utc)).cast("timestamp")
     df.select(stamp.alias("run_ts"), *df.columns).write.mode("append").parquet(path)
     stored = df.sparkSession.read.parquet(path)
     return stored.filter(F.col("run_ts") == stamp).drop("run_ts")
@@ -147,16 +148,30 @@ def build_meter_series(spark: SparkSession, tables_dir: str,
     output of the one before, so a lost executor recomputes one stage, not the chain.
     Returns the imputed series as stored.
     """
-    out = output_dir(spark, "meter_series", out_dir)
-    files = exchange_files(spark, tables_dir)
-    stored = _write_classified(spark, tables_dir, out)
+    return _build_series(exchange_files(spark, tables_dir), exchange_lines(spark, tables_dir),
+                         output_dir(spark, "meter_series", out_dir))
+
+
+def series_from_exchange_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The same from a folder of exchange files as delivered, one text file each.
+
+    Files with other names are left out, and empty files are in the load status.
+    """
+    names = spark.read.format("binaryFile").load(folder).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"))
+    return _build_series(names, read_exchange_files(spark, folder), output_dir(spark, "meter_series", out_dir))
+
+
+def _build_series(files: DataFrame, lines: DataFrame, out: str) -> DataFrame:
+    stored = _write_classified(lines, out)
     entries = stored.filter(F.col("outcome") == "entry").select(*ingest.ENTRY_OUTPUT)
 
     counts = (stored.groupBy("file_name")
               .agg(F.count(F.lit(1)).alias("lines"),
                    F.count_if(F.col("outcome") == "entry").alias("accepted"),
                    F.count_if(F.col("outcome") == "quarantine").alias("rejected")))
-    status = _status_from_counts(ingest.select_exchange_files(files), counts)
+    status = ingest.load_status(files, counts)
     status.write.mode("overwrite").parquet(f"{out}/load_status")
 
     slots = reconcile.decide_slots(reconcile.collect_slots(ingest.dedupe_entries(entries)))
@@ -172,17 +187,6 @@ def build_meter_series(spark: SparkSession, tables_dir: str,
     return imputed
 
 
-def _status_from_counts(selected: DataFrame, counts: DataFrame) -> DataFrame:
-    joined = selected.join(counts, "file_name", "left")
-    n = F.coalesce(F.col("lines"), F.lit(0)).cast("long")
-    acc = F.coalesce(F.col("accepted"), F.lit(0)).cast("long")
-    rej = F.coalesce(F.col("rejected"), F.lit(0)).cast("long")
-    status = (F.when(n == 0, F.lit("empty")).when(rej == 0, F.lit("ok"))
-              .when((acc > 0) & (rej > 0), F.lit("partial")).otherwise(F.lit("failed")))
-    return joined.select("file_name", "file_type", n.alias("lines"), acc.alias("accepted"),
-                         rej.alias("rejected"), status.alias("status"))
-
-
 def append_audit_log(spark: SparkSession, tables_dir: str, audit_path: str | None = None,
                      run_ts: _dt.datetime | None = None) -> DataFrame:
     """Append this run's per-meter reconciliation and imputation counters to a
@@ -191,17 +195,17 @@ def append_audit_log(spark: SparkSession, tables_dir: str, audit_path: str | Non
     ``audit_path`` defaults to ``<checkpoint>/wattgrid/audit/runs``, shared by all runs.
     """
     path = audit_path or _audit_path(spark, "runs", None)
-    ts = run_ts or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    stamp = F.lit(run_ts or _dt.datetime.now(_dt.timezone.utc)).cast("timestamp")
     slots = decided_slots(spark, tables_dir)
     resolved = reconcile.reconcile_slots(slots)
     rec = reconcile.reconciliation_stats(slots).select("id", "rows", "max_entries", "skipped")
     imp = impute.imputation_stats(resolved, impute.impute_series(resolved))
     rows = (rec.join(imp, "id", "full")
-            .select(F.lit(ts).cast("timestamp").alias("run_ts"), "id", "rows", "max_entries",
+            .select(stamp.alias("run_ts"), "id", "rows", "max_entries",
                     "skipped", "rep", "samples", "imp"))
     rows.write.mode("append").parquet(path)
     stored = spark.read.parquet(path)
-    return stored.filter(F.col("run_ts") == F.lit(ts).cast("timestamp"))
+    return stored.filter(F.col("run_ts") == stamp)
 
 
 
@@ -237,3 +241,26 @@ def meter_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 for c in counts])
     share = F.when(F.col("grid_hours") > 0, F.col("observed_hours") / F.col("grid_hours"))
     return filled.withColumn("observed_share", share)
+
+
+def record_type_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each two record types agree on the hours that both report: slots, equal
+    slots, mean values and mean absolute difference.
+
+    A type's value in a slot is the mean of its energies there.  A slot holds at most one
+    value for each of the eight types, so its pairs are few.
+    """
+    entries = collect_slots(spark, tables_dir).select("id", "dt", "fl", F.inline("entries"))
+    values = (entries.filter(F.col("energy_in").isNotNull()).groupBy("id", "dt", "fl", "type")
+              .agg(F.avg("energy_in").alias("value"))
+              .groupBy("id", "dt", "fl").agg(F.collect_list(F.struct("type", "value")).alias("values")))
+    pairs = (values.filter(F.size("values") > 1)
+             .select("values", F.explode("values").alias("a")).select("a", F.explode("values").alias("b"))
+             .filter(F.col("a.type") < F.col("b.type"))
+             .select(F.col("a.type").alias("type_a"), F.col("b.type").alias("type_b"),
+                     F.col("a.value").alias("a"), F.col("b.value").alias("b"),
+                     F.abs(F.col("a.value") - F.col("b.value")).alias("d")))
+    differs = F.when(F.col("d") < 0.00001, 0.0).otherwise(F.col("d"))
+    return pairs.groupBy("type_a", "type_b").agg(
+        F.count(F.lit(1)).alias("slots"), F.count_if(differs == 0).alias("equal_slots"),
+        F.avg("a").alias("mean_a"), F.avg("b").alias("mean_b"), F.avg(differs).alias("mean_abs_diff"))

@@ -7,7 +7,8 @@ batches.  Nothing is unpacked to local disk and no archive is loaded whole into
 memory.  Members with unsafe names (absolute paths, '..' parts), that are not regular
 files or that are not valid UTF-8 text are not read; they come out as one row with a
 rejection reason, as does an archive whose stream is corrupt (its members read so far
-are kept).
+are kept).  An error of the storage is none of these: it fails the task, so that Spark
+reads the archive again.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import tarfile
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -88,7 +89,7 @@ def _archive_lines(path: str) -> Iterator[pa.RecordBatch]:
                         add(info.name, no, text, header, None)
                     if len(cols["line"]) >= BATCH_ROWS:
                         yield flush()
-    except (tarfile.TarError, zstandard.ZstdError, EOFError, OSError):
+    except (tarfile.TarError, zstandard.ZstdError, EOFError):
         add(None, None, None, None, "unreadable_archive")
     if cols["archive"]:
         yield flush()
@@ -106,10 +107,25 @@ def read_archive_members(spark: SparkSession, location: str,
     ``location``; ``reason`` is set only on rows of rejected members."""
     paths = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .load(location).select("path"))
-    spread = paths.repartition(F.col("path"))
+    # A number of its own: adaptive execution would merge the short list of paths into one task.
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spread = paths.repartition(tasks, "path")
     return spread.mapInArrow(_read_partition, SPARK_SCHEMA)
 
 
+def _has_series_columns() -> Column:
+    names = F.split(F.col("header"), ",", -1)
+    return F.forall(F.array(*map(F.lit, SERIES_COLUMNS)), lambda name: F.array_contains(names, name))
+
+
+def rejected_members(lines: DataFrame) -> DataFrame:
+    """What could not be read, with a reason: corrupt archives (member is null), unsafe or
+    unreadable members, and members without the needed columns."""
+    bad_header = (F.col("line_no") == 1) & ~F.coalesce(_has_series_columns(), F.lit(False))
+    return (lines.filter(F.col("reason").isNotNull() | bad_header)
+            .select("archive", "member", F.coalesce("reason", F.lit("missing_columns")).alias("reason")))
+
+
 def members_to_rows(lines: DataFrame) -> DataFrame:
     """Parse member lines into archive rows (member, index, fl, kWh, imp).
 
@@ -118,10 +134,7 @@ def members_to_rows(lines: DataFrame) -> DataFrame:
     index, fl, kWh and imp, and rejected members, contribute no rows.
     """
     names = F.split(F.col("header"), ",", -1)
-    complete = F.lit(True)
-    for name in SERIES_COLUMNS:
-        complete = complete & F.array_contains(names, name)
-    data = lines.filter(F.col("reason").isNull() & (F.col("line_no") > 1) & complete)
+    data = lines.filter(F.col("reason").isNull() & (F.col("line_no") > 1) & _has_series_columns())
     f = F.split(F.col("line"), ",", -1)
 
     def field(name: str):
@@ -136,4 +149,4 @@ def members_to_rows(lines: DataFrame) -> DataFrame:
         field("imp").try_cast("int").alias("imp"))
 
 
-__all__ = ["read_archive_members", "members_to_rows", "member_rejection"]
+__all__ = ["read_archive_members", "members_to_rows", "member_rejection", "rejected_members"]

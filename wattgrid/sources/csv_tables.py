@@ -19,7 +19,8 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
     missing column is an error.  Values are kept as text so that markers such as
     'NA' or decimal commas reach the cleaning rules untouched.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    # Files of a folder whose header differs from the first one's are refused, not misread.
+    raw = spark.read.option("header", True).option("enforceSchema", False).csv(path)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"columns missing from {path}: {missing}")

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 def lines_of_files(files: DataFrame) -> DataFrame:
     """(file_name, value) rows, one per whole file -> (file_name, line_no, line).
 
-    Every line ends with a newline, so the element after the last one is dropped;
-    an empty file yields no lines.
+    A last line without a line feed counts like any other; an empty file has no lines.
     """
     parts = F.split(F.col("value"), "\n", -1)
-    lines = F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
+    lines = F.slice(parts, 1, F.size(parts) - F.when(F.element_at(parts, -1) == "", 1).otherwise(0))
     return (files.select("file_name", F.posexplode(lines).alias("pos", "line"))
             .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
 

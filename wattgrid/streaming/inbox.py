@@ -10,18 +10,19 @@ micro-batch that is replayed after a failure rewrites its own output instead of
 adding to it (exactly-once results on a plain Parquet store):
 
 * ``entries`` / ``quarantine`` - parsed and rejected lines of the batch's files;
-* ``slots`` - new states of every slot touched by the batch, recomputed from all
-  entries received so far (a slot that no longer yields a value gets a delete marker);
+* ``slots`` - new states of every slot touched by the batch.  A state holds the slot's
+  distinct reports, so a batch merges its own entries into the states and never reads
+  earlier entries (a slot that no longer yields a value gets a delete marker);
 * ``series`` - the imputed series of every meter touched by the batch, recomputed
   from its current slots, plus a ``series_versions`` row per touched meter;
 * ``daily`` - new totals of every (meter, day) touched by the batch.
 
-Readers take, per key, the state of the latest batch (merge on read).  Entries and
-slots are clustered by a hash bucket of the meter id, so recomputing touched slots
-reads only the buckets the batch touched.  Every ``snapshot_every`` batches the
-current slot states are written to ``slots_base/upto=<batch>``; later batches read
-that snapshot plus newer logs only, so the work per batch does not grow with the
-stream's history (older logs stay in place and are skipped by partition pruning).
+Readers take, per key, the state of the latest batch (merge on read).  Slot states are
+stored by month, so a batch reads only the months it touches; only the series, which
+fill gaps from a meter's other weeks, need all of its months.  Every ``snapshot_every``
+batches the current slot states are written to ``slots_base/upto=<batch>``; later
+batches read that snapshot plus newer logs only (older logs stay in place and are
+skipped by partition pruning).
 """
 
 from __future__ import annotations
@@ -31,28 +32,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattgrid.operators import impute, ingest, reconcile
+from wattgrid.schemas import EXCHANGE_LINES
+from wattgrid.sources.exchange_files import lines_of_files
 
-BUCKETS = 64
 SLOT_KEY = ["id", "dt", "fl"]
+# Files are read however old they are: re-deliveries keep their dates for months.
+ANY_AGE = "36500d"
 
 
-def bucket_of(id_col) -> "F.Column":
-    return F.pmod(F.xxhash64(id_col), F.lit(BUCKETS)).cast("int")
+def month_of(time) -> "F.Column":
+    return (F.year(time) * 100 + F.month(time)).cast("int")
+
+
+def slot_states(entries: DataFrame) -> DataFrame:
+    """Slots decided from all their entries, with the distinct reports they rest on."""
+    distinct = ingest.dedupe_entries(entries)
+    reports = distinct.groupBy(*SLOT_KEY).agg(F.collect_list(F.struct(
+        F.col("first_file").alias("file_name"), F.col("first_line").alias("line_no"),
+        "type", "energy_in", "energy_out", "dcm")).alias("reports"))
+    decided = reconcile.decide_slots(reconcile.collect_slots(distinct)).join(reports, SLOT_KEY)
+    kept = ~F.col("rule").isin("skipped", "error")
+    return decided.select(*SLOT_KEY, F.when(kept, F.col("kWh")).alias("kWh"),
+                          F.when(kept, F.col("rule")).alias("rule"), (~kept).alias("deleted"), "reports")
 
 
 def read_inbox_lines(spark: SparkSession, inbox: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming (file_name, line_no, line) rows of the files landing in ``inbox``."""
-    reader = spark.readStream.format("text").option("wholetext", True)
+    reader = (spark.readStream.format("text").option("wholetext", True).option("maxFileAge", ANY_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(inbox).select(F.col("_metadata.file_name").alias("file_name"),
-                                      F.col("value"))
-    # Every line ends with '\n', so the last split element is the empty tail.
-    parts = F.split(F.col("value"), "\n", -1)
-    lines = F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
-    return (files.select("file_name", F.posexplode(lines).alias("pos", "line"))
-            .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
+    return lines_of_files(reader.load(inbox).select(F.col("_metadata.file_name").alias("file_name"), "value"))
 
 
 def _latest(df: DataFrame, key: list[str]) -> DataFrame:
@@ -70,6 +80,21 @@ class InboxProcessor:
         self.series = series
         self.daily = daily
         self.snapshot_every = snapshot_every
+        self._schemas: dict | None = None
+
+    def _read(self, spark: SparkSession, table: str, path: str | None = None) -> DataFrame:
+        """A stored table, also where no batch has given it any row yet."""
+        if self._schemas is None:
+            classified = ingest.classify_lines(spark.createDataFrame([], EXCHANGE_LINES))
+            entries = classified.select(*ingest.ENTRY_OUTPUT)
+            states = slot_states(entries)
+            resolved = states.select(*SLOT_KEY, "kWh", "rule")
+            self._schemas = {
+                "entries": entries, "quarantine": classified.select("file_name", "line_no", "line", "reason"),
+                "slots": states.withColumn("month", F.lit(0)), "series": impute.impute_series(resolved),
+                "series_versions": entries.select("id"), "daily": _daily(resolved)}
+            self._schemas = {name: df.withColumn("batch", F.lit(0)).schema for name, df in self._schemas.items()}
+        return spark.read.schema(self._schemas[table]).parquet(path or f"{self.out}/{table}")
 
     # -- slot state history ------------------------------------------------------------
     def _latest_snapshot(self, upto: int) -> int | None:
@@ -87,40 +112,38 @@ class InboxProcessor:
                     found.append(batch)
         return max(found) if found else None
 
-    def _slot_states(self, spark: SparkSession, upto: int, buckets: list[int] | None) -> DataFrame:
+    def _slot_states(self, spark: SparkSession, upto: int, months: list[int] | None) -> DataFrame:
         """Latest state per slot as of batch ``upto``: the newest snapshot plus the
         logged states of later batches only."""
         snap = self._latest_snapshot(upto)
-        logs = spark.read.parquet(f"{self.out}/slots").filter(F.col("batch") <= upto)
+        logs = self._read(spark, "slots").filter(F.col("batch") <= upto)
         if snap is not None:
             logs = logs.filter(F.col("batch") > snap)
-            base = (spark.read.parquet(f"{self.out}/slots_base/upto={snap}")
-                    .withColumn("batch", F.lit(snap)))
-            logs = base.unionByName(logs)
-        if buckets is not None:
-            logs = logs.filter(F.col("bucket").isin(buckets))
+            base = self._read(spark, "slots", f"{self.out}/slots_base/upto={snap}")
+            logs = base.withColumn("batch", F.lit(snap)).unionByName(logs)
+        if months is not None:
+            logs = logs.filter(F.col("month").isin(months))
         return _latest(logs, SLOT_KEY)
 
     # -- readers -------------------------------------------------------------------
     def entries(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.out}/entries")
+        return self._read(spark, "entries")
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.out}/quarantine")
+        return self._read(spark, "quarantine")
 
     def current_slots(self, spark: SparkSession) -> DataFrame:
-        last = spark.read.parquet(f"{self.out}/slots").agg(F.max("batch")).first()[0]
-        states = self._slot_states(spark, last, None)
+        last = self._read(spark, "slots").agg(F.max("batch")).first()[0]
+        states = self._slot_states(spark, -1 if last is None else last, None)
         return states.filter(~F.col("deleted")).select(*SLOT_KEY, "kWh", "rule")
 
     def current_series(self, spark: SparkSession) -> DataFrame:
-        versions = spark.read.parquet(f"{self.out}/series_versions")
-        latest = versions.groupBy("id").agg(F.max("batch").alias("batch"))
-        rows = spark.read.parquet(f"{self.out}/series")
+        latest = self._read(spark, "series_versions").groupBy("id").agg(F.max("batch").alias("batch"))
+        rows = self._read(spark, "series")
         return rows.join(latest, ["id", "batch"]).select("id", "dt", "fl", "kWh", "imp")
 
     def current_daily(self, spark: SparkSession) -> DataFrame:
-        states = _latest(spark.read.parquet(f"{self.out}/daily"), ["id", "date"])
+        states = _latest(self._read(spark, "daily"), ["id", "date"])
         return states.filter(F.col("slots") > 0).select("id", "date", "kwh", "slots")
 
     # -- the batch handler -----------------------------------------------------------
@@ -128,54 +151,52 @@ class InboxProcessor:
         spark = batch.sparkSession
         classified = ingest.classify_lines(batch)
         part = f"batch={batch_id}"
-        entries = (classified.filter(F.col("reason").isNull())
-                   .select(*ingest.ENTRY_OUTPUT).withColumn("bucket", bucket_of(F.col("id"))))
-        entries.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.out}/entries/{part}")
+        (classified.filter(F.col("reason").isNull()).select(*ingest.ENTRY_OUTPUT)
+         .write.mode("overwrite").parquet(f"{self.out}/entries/{part}"))
         (classified.filter(F.col("reason").isNotNull())
          .select("file_name", "line_no", "line", "reason")
          .write.mode("overwrite").parquet(f"{self.out}/quarantine/{part}"))
         if not self.slots:
             return
-        new = spark.read.parquet(f"{self.out}/entries/{part}")
-        touched = new.select(*SLOT_KEY, "bucket").distinct()
-        buckets = [r[0] for r in touched.select("bucket").distinct().collect()]  # <= BUCKETS values
-        if not buckets:
-            return
-        so_far = (self.entries(spark).filter(F.col("bucket").isin(buckets))
-                  .filter(F.col("batch") <= batch_id))
-        affected = so_far.join(touched.drop("bucket"), SLOT_KEY, "left_semi")
-        decided = reconcile.decide_slots(reconcile.collect_slots(
-            ingest.dedupe_entries(affected.select(*ingest.ENTRY_OUTPUT))))
-        kept = ~decided["rule"].isin("skipped", "error")
-        states = decided.select(*SLOT_KEY, F.when(kept, F.col("kWh")).alias("kWh"),
-                                F.when(kept, F.col("rule")).alias("rule"),
-                                (~kept).alias("deleted"), bucket_of(F.col("id")).alias("bucket"))
-        states.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.out}/slots/{part}")
-        current = self._slot_states(spark, batch_id, buckets).filter(~F.col("deleted"))
+        new = self._read(spark, "entries", f"{self.out}/entries/{part}").select(*ingest.ENTRY_OUTPUT)
+        months = [r[0] for r in new.select(month_of("dt")).distinct().collect()]  # bounded by the calendar
+        if batch_id > 0:
+            known = (self._slot_states(spark, batch_id - 1, months)
+                     .join(new.select(*SLOT_KEY).distinct(), SLOT_KEY, "left_semi")
+                     .select(*SLOT_KEY, F.inline("reports")))
+            new = new.unionByName(known)
+        self._write_by_month(slot_states(new).withColumn("month", month_of("dt")), f"{self.out}/slots/{part}")
+        touched = self._read(spark, "slots", f"{self.out}/slots/{part}").select(*SLOT_KEY)
         if self.series:
             meters = touched.select("id").distinct()
+            current = self._slot_states(spark, batch_id, None).filter(~F.col("deleted"))
             resolved = current.join(meters, "id", "left_semi").select(*SLOT_KEY, "kWh", "rule")
             impute.impute_series(resolved).write.mode("overwrite").parquet(
                 f"{self.out}/series/{part}")
             meters.write.mode("overwrite").parquet(f"{self.out}/series_versions/{part}")
         if self.daily:
             days = touched.select("id", F.col("dt").cast("date").alias("date")).distinct()
-            rows = (current.withColumn("date", F.col("dt").cast("date"))
-                    .join(days, ["id", "date"], "left_semi")
-                    .groupBy("id", "date")
-                    .agg(F.coalesce(F.sum("kWh"), F.lit(0.0)).alias("kwh"),
-                         F.count(F.lit(1)).alias("slots")))
+            current = self._slot_states(spark, batch_id, months).filter(~F.col("deleted"))
             # Days whose slots all disappeared get a zero-slot state, which hides them.
-            states = (days.join(rows, ["id", "date"], "left")
+            states = (days.join(_daily(current), ["id", "date"], "left")
                       .select("id", "date", F.coalesce(F.col("kwh"), F.lit(0.0)).alias("kwh"),
-                              F.coalesce(F.col("slots"), F.lit(0)).cast("long").alias("slots"),
-                              F.lit(batch_id).alias("batch")))
+                              F.coalesce(F.col("slots"), F.lit(0)).cast("long").alias("slots")))
             states.write.mode("overwrite").parquet(f"{self.out}/daily/{part}")
         if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
             # Current states of every slot, so later batches stop reading older logs.
-            snapshot = self._slot_states(spark, batch_id, None).filter(~F.col("deleted"))
-            (snapshot.drop("batch").write.mode("overwrite").partitionBy("bucket")
-             .parquet(f"{self.out}/slots_base/upto={batch_id}"))
+            self._write_by_month(self._slot_states(spark, batch_id, None).drop("batch"),
+                                 f"{self.out}/slots_base/upto={batch_id}")
+
+    @staticmethod
+    def _write_by_month(states: DataFrame, path: str) -> None:
+        """A few files for each month, whatever the number of tasks."""
+        (states.repartition("month", F.pmod(F.xxhash64("id"), F.lit(4)))
+         .write.mode("overwrite").partitionBy("month").parquet(path))
+
+
+def _daily(slots: DataFrame) -> DataFrame:
+    return (slots.groupBy("id", F.col("dt").cast("date").alias("date"))
+            .agg(F.coalesce(F.sum("kWh"), F.lit(0.0)).alias("kwh"), F.count(F.lit(1)).alias("slots")))
 
 
 def start_inbox_stream(spark: SparkSession, inbox: str, out_dir: str, checkpoint_dir: str,
