@@ -36,6 +36,8 @@ def test_token_counts(spark):
 def test_pieces(docs):
     first, again = (sorted(pieces.encode_documents(d, MODEL).collect(), key=str) for d in (docs, docs.repartition(7)))
     assert first == again and all(r.lossless for r in first)
+    decoded = pieces.encode_documents(docs, MODEL).select("doc_id", pieces.decode(F.col("pieces"), pieces.read_model(MODEL)))
+    assert collections.Counter(map(tuple, decoded.collect())) == collections.Counter((d, t or "") for d, t, *_ in documents())
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     texts = {d: t or "" for d, t, *_ in documents()}
     for r in first:

@@ -25,8 +25,8 @@ SPACE = "▁"
 SPELLED = 1e-5  # weight of a character without a piece, which is spelled in bytes
 # Lattice edges remembered per Python worker before starting afresh, and characters of
 # text sampled at once.
-REMEMBERED_EDGES = 8_000_000
-CHARS_AT_ONCE = 1_000_000
+REMEMBERED_EDGES = 4_000_000
+CHARS_AT_ONCE = 500_000
 ROWS_AT_ONCE = 200  # rows decoded at once
 
 
@@ -224,22 +224,28 @@ def encode_texts(texts: list[str], seeds: np.ndarray, lattices: Lattices) -> pa.
 
 
 def encode(text: Column, key: Column, model: bytes) -> Column:
-    """Piece ids of a text, sampled by ``key``.  A null or empty text has no pieces."""
+    """Struct of a text's piece ids, sampled by ``key``, and whether decoding them gives the
+    text again.  A null or empty text has no pieces."""
 
-    @F.arrow_udf("array<int>")
-    def pieces(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        lattices = Lattices(Pieces(model))
+    @F.arrow_udf("struct<pieces: array<int>, lossless: boolean>")
+    def encoded(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        pieces = Pieces(model)
+        lattices = Lattices(pieces)
         for texts, keys in batches:
-            seeds, done, rows, size = keys.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64), [], [], 0
+            seeds, done, same = keys.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64), [], []
+            rows: list[str] = []
+            size = 0
             for i, t in enumerate(texts):
                 rows.append(t.as_py() or "")
                 size += len(rows[-1])
                 if size > CHARS_AT_ONCE or i + 1 == len(texts):
                     done.append(encode_texts(rows, seeds[i + 1 - len(rows):i + 1], lattices))
+                    same += [a == b for a, b in zip(rows, pieces.decode(done[-1]))]
                     rows, size = [], 0
-            yield pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
+            ids = pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
+            yield pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_())], names=["pieces", "lossless"])
 
-    return pieces(text, F.xxhash64(key))
+    return encoded(text, F.xxhash64(key))
 
 
 def decode(ids: Column, model: bytes) -> Column:
@@ -268,9 +274,5 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     decoding the pieces gave the text again.  Null texts count as empty; rows with the same
     id and text get the same pieces.
     """
-    model = read_model(model_file)
-    return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-            .withColumn("pieces", encode(F.col("text"), F.col("doc_id"), model))
-            .withColumn("back", decode(F.col("pieces"), model))
-            .select("doc_id", "pieces", F.size("pieces").alias("n_pieces"),
-                    (F.col("back") == F.col("text")).alias("lossless")))
+    return (docs.select("doc_id", encode(F.col("text"), F.col("doc_id"), read_model(model_file)).alias("e"))
+            .select("doc_id", "e.pieces", F.size("e.pieces").alias("n_pieces"), "e.lossless"))
