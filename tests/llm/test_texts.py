@@ -74,8 +74,10 @@ def test_mix(spark):
     assert ((joined.taken.sum() - targets).abs() <= 0.02 * targets + 1).all()
     again = mixing.mix_sources(docs.repartition(5), count_words(docs.text)).toPandas()
     assert (again.sort_values("doc_id").taken.values == mix.sort_values("doc_id").taken.values).all()
-    repeated = mixing.repeat_documents(docs, mixing.mix_sources(docs, count_words(docs.text)))
-    assert repeated.columns == docs.columns and repeated.count() == mix.copies.sum()
+    repeated = mixing.repeat_documents(docs, count_words(docs.text))
+    keyed = docs.withColumn("doc_id", F.struct("doc_id", F.xxhash64("text").alias("version")))
+    copies = mixing.mix_sources(keyed, count_words(docs.text)).agg(F.sum("copies")).first()[0]
+    assert repeated.columns == docs.columns and repeated.count() == copies
 
 
 def test_targets_stop_at_the_cap(spark):
@@ -174,3 +176,12 @@ def test_near_copies(spark, docs, block, monkeypatch):
                                    for i in range(len(rows)))
     got = near_copies.similar_documents(docs)
     assert collections.Counter(map(tuple, got.collect())) == expected
+    # One row of each group stays, and every row without words but repeated ones.
+    kept = near_copies.one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    order = lambda i: (rows[i][0] is None, rows[i][0] or 0)
+    groups = collections.defaultdict(list)
+    for i, c in seen.items():
+        groups[c].append(i)
+    assert (collections.Counter(r.doc_id for r in kept.collect())
+            == collections.Counter(rows[min(g, key=order)][0] for g in groups.values()))

@@ -148,9 +148,16 @@ def mix_sources(docs: DataFrame, size: Column, weights: tuple[float, ...] = (1,
                     (F.col("copies") * F.col("size")).alias("taken")))
 
 
-def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """Each document as often as ``mix`` takes it; ids are unique in ``docs``."""
-    copies = mix.filter(F.col("copies") > 0).select(F.col("doc_id").alias("_taken_id"), F.col("copies").alias("_copies"))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_taken_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*[docs[c] for c in docs.columns]))
+def repeat_documents(docs: DataFrame, size: Column, **options) -> DataFrame:
+    """``docs`` with each document as often as ``mix_sources`` takes it.
+
+    Documents are told apart by doc_id and text, so ids may be null or shared, but no row may
+    come twice.  All columns are returned.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    key = F.struct("doc_id", F.xxhash64("text").alias("version")).alias("doc_id")
+    taken = (mix_sources(docs.select(key, "source", size.alias("size")), F.col("size"), **options)
+             .filter(F.col("copies") > 0).select("doc_id.*", "copies"))
+    keyed = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"), row)
+    return (keyed.join(taken, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("version")))
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))

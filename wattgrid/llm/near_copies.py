@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattgrid.llm.common import stored
@@ -27,6 +27,7 @@ GRAM = 5  # words
 BAND, BANDS = 5, 32
 HASHES = BAND * BANDS
 STEP = 32  # values compared before each look at the posterior
+NO_ID = (1 << 63) - 1  # stands for a null id, so that it comes last
 BLOCK = 1_000  # documents compared with each other in one go
 MULTIPLIERS, SHIFTS = np.random.default_rng(11).integers(1, 1 << 63, (2, HASHES), np.uint64) | np.uint64(1)
 
@@ -168,8 +169,32 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, tolerance: float
     without words has no links.  Repeated rows are linked to each other; a null id is the
     largest, and comes back as null.
     """
-    no_id = (1 << 63) - 1
-    texts = docs.select(F.coalesce(F.col("doc_id"), F.lit(no_id)).alias("id"), "text")
+    return _classes(docs, threshold, tolerance).select(
+        F.nullif("id.id", F.lit(NO_ID)).alias("doc_id"), F.nullif("class.id", F.lit(NO_ID)).alias("class_id"), "n_links")
+
+
+def one_of_each_group(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-6) -> DataFrame:
+    """``docs`` with one document of each group of near copies, the one with the smallest doc_id.
+
+    All columns are returned.  A null id is the largest.  Rows equal in id and text are one
+    document, of which any row stays; documents without words each stay.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    first = (_classes(docs, threshold, tolerance).filter("id = class")
+             .groupBy("id.id", "id.version").agg(F.count(F.lit(1)).alias("times")))
+    kept = docs.select(_number(F.col("doc_id")), F.xxhash64("text").alias("version"), row).join(first, ["id", "version"])
+    # Only repeated rows, mostly few, are gathered once more.
+    again = kept.filter("times > 1").groupBy("id", "version").agg(F.first("row").alias("row"))
+    return kept.filter("times = 1").select("row").union(again.select("row")).select("row.*")
+
+
+def _number(doc_id: Column) -> Column:
+    return F.coalesce(doc_id, F.lit(NO_ID)).alias("id")
+
+
+def _classes(docs: DataFrame, threshold: float, tolerance: float) -> DataFrame:
+    """id, class and n_links of each row; an id is the doc_id with a hash of the text."""
+    texts = docs.select(_number(F.col("doc_id")), "text")
     signed = stored(texts.withColumn("id", F.struct("id", F.xxhash64("text").alias("version")))
                     .mapInArrow(_sign, "id struct<id:bigint,version:bigint>, digest binary, bands array<bigint>"),
                     "signatures")
@@ -195,13 +220,11 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, tolerance: float
                    .mapInArrow(_links(threshold, tolerance), "node bigint, root bigint, links bigint"), "similar")
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    named = stored(nodes.select("digest", "node", "first.id", "copies")
+    named = stored(nodes.select("digest", "node", "first", "copies")
                    .join(links, "node", "left")
                    .join(connected(found.select(F.col("node").alias("a"), F.col("root").alias("b"))), "node", "left")
-                   .select("digest", "id", F.coalesce("root", "node").alias("root"),
+                   .select("digest", "first", F.coalesce("root", "node").alias("root"),
                            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")), "classes")
-    names = named.groupBy("root").agg(F.min("id").alias("class"))
-    return (signed.select("id.id", "digest").join(named.join(names, "root").select("digest", "class", "links"), "digest", "left")
-            .select(F.nullif("id", F.lit(no_id)).alias("doc_id"),
-                    F.nullif(F.coalesce("class", "id"), F.lit(no_id)).alias("class_id"),
-                    F.coalesce("links", F.lit(0)).cast("long").alias("n_links")))
+    names = named.groupBy("root").agg(F.min("first").alias("class"))
+    return (signed.select("id", "digest").join(named.join(names, "root").select("digest", "class", "links"), "digest", "left")
+            .select("id", F.coalesce("class", "id").alias("class"), F.coalesce("links", F.lit(0)).cast("long").alias("n_links")))
