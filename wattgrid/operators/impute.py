@@ -84,7 +84,7 @@ def _explode_hours(bounds: DataFrame) -> DataFrame:
 
 
 def hourly_grid(resolved: DataFrame) -> DataFrame:
-    """Grid rows (id, dt, kWh, _how, _mean, _p, _f), one per meter and grid hour.
+    """Grid rows (id, dt, kWh, _how, _mean, _n, _p, _f), one per meter and grid hour.
 
     Generated grid hours and observed hours are unioned rather than joined, and every
     later step is a window over (id, hour of week), so the whole regularization and
@@ -92,30 +92,31 @@ def hourly_grid(resolved: DataFrame) -> DataFrame:
     by (dt, kind) with observations before generated hours; a generated hour right
     after an observation of the same time is a duplicate and is dropped.  ``_p`` and
     ``_f`` are the nearest non-null observed values a whole number of weeks earlier
-    and later; ``_mean`` the meter's mean of non-null grid values.
+    and later; ``_mean`` the meter's mean of non-null grid values and ``_n`` their number.
     """
     survivors = surviving_hours(resolved)
     bounds = _grid_bounds(survivors)
     mean = F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n"))
     generated = _explode_hours(bounds).select(
         "id", "dt", F.lit(None).cast("double").alias("kWh"), F.lit(1).alias("_kind"),
-        mean.alias("_mean"), F.lit(True).alias("_keep"))
+        mean.alias("_mean"), "_n", F.lit(True).alias("_keep"))
     # Off-grid observations are masked, not filtered: a filter here would be pushed
     # below the shared aggregates and stop Spark from reusing them for both branches.
     on_grid = _on_the_hour(F.col("dt"))
     observed = survivors.select(
         "id", "dt", F.when(on_grid, F.col("kWh")).alias("kWh"), F.lit(0).alias("_kind"),
-        F.lit(None).cast("double").alias("_mean"), on_grid.alias("_keep"))
+        F.lit(None).cast("double").alias("_mean"), F.lit(None).cast("long").alias("_n"),
+        on_grid.alias("_keep"))
     rows = generated.unionByName(observed).withColumn("_how", hour_of_week(F.col("dt")))
     part = Window.partitionBy("id", "_how")
     asc = part.orderBy("dt", "_kind")
     desc = part.orderBy(F.col("dt").desc(), F.col("_kind").desc())
     before = asc.rowsBetween(Window.unboundedPreceding, -1)
     after = desc.rowsBetween(Window.unboundedPreceding, -1)
+    whole = asc.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     flagged = rows.select(
         "id", "dt", "kWh", "_how", "_kind", "_keep",
-        F.max("_mean").over(asc.rowsBetween(Window.unboundedPreceding,
-                                            Window.unboundedFollowing)).alias("_mean"),
+        F.max("_mean").over(whole).alias("_mean"), F.max("_n").over(whole).alias("_n"),
         F.coalesce(F.lag("dt").over(asc) == F.col("dt"), F.lit(False)).alias("_dup"),
         F.last("kWh", ignorenulls=True).over(before).alias("_p"),
         F.last("kWh", ignorenulls=True).over(after).alias("_f"))
@@ -148,6 +149,30 @@ def impute_series(resolved: DataFrame) -> DataFrame:
                        F.col("kWh").isNull().cast("int").alias("imp"))
 
 
+def imputation_backtest(resolved: DataFrame) -> DataFrame:
+    """How well gap filling reproduces the known hours of each meter.
+
+    Every observed hour is estimated as if it alone were missing, by the rule of
+    ``impute_series`` without rounding.  Counts the hours estimated from two neighbours,
+    from one, and from the mean of the other hours, and compares the energies.  A meter's
+    only observed hour has no estimate.
+    """
+    x, p, f, n = (F.col(c) for c in ("kWh", "_p", "_f", "_n"))
+    known = x.isNotNull()
+    sides = F.when(known, p.isNotNull().cast("int") + f.isNotNull().cast("int"))
+    others = F.when(n > 1, (F.col("_mean") * n - x) / F.nullif(n - 1, F.lit(0)))
+    estimate = F.when(known, F.when(sides == 2, (p + f) / 2).otherwise(F.coalesce(p, f, others)))
+    hours = hourly_grid(resolved).select("id", x, sides.alias("sides"), estimate.alias("estimate"))
+    estimated = F.col("estimate").isNotNull()
+    mae = F.avg(F.abs(x - F.col("estimate")))
+    return hours.groupBy("id").agg(
+        F.count("kWh").alias("hours"), F.count_if(F.col("sides") == 2).alias("both"),
+        F.count_if(F.col("sides") == 1).alias("one_side"),
+        F.count_if((F.col("sides") == 0) & estimated).alias("mean_only"),
+        F.sum(F.when(estimated, x)).alias("actual_kwh"), F.sum("estimate").alias("estimated_kwh"),
+        F.when(mae < 0.000001, 0.0).otherwise(mae).alias("mae"))
+
+
 def imputation_stats(resolved: DataFrame, imputed: DataFrame) -> DataFrame:
     """Per meter: repeated times, grid size and imputed hours.
 

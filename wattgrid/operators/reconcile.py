@@ -8,15 +8,17 @@ per slot; nothing is keyed on the meter alone, so a hot meter spreads over its h
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattgrid.functions.times import month_start
 from wattgrid.schemas import RULES
 
 SLOT_KEY = ["id", "dt", "fl"]
 
 
-def collect_slots(distinct_entries: DataFrame, keep_raw: bool = False) -> DataFrame:
+def collect_slots(distinct_entries: DataFrame, keep_raw: bool = False,
+                  key: list[str] = SLOT_KEY) -> DataFrame:
     """One row per (id, dt, fl): entry count and entries in arrival order.
 
     Input is :func:`wattgrid.operators.ingest.dedupe_entries` output.  There is no
@@ -28,7 +30,7 @@ def collect_slots(distinct_entries: DataFrame, keep_raw: bool = False) -> DataFr
     ordered = F.array_sort(F.collect_list(F.struct(
         "first_file", "first_line", *[F.col(c) for c in fields])))
     entries = F.transform(ordered, lambda e: F.struct(*[e[c].alias(c) for c in fields]))
-    return (distinct_entries.groupBy(*SLOT_KEY)
+    return (distinct_entries.groupBy(*key)
             .agg(F.count(F.lit(1)).cast("int").alias("n"), entries.alias("entries")))
 
 
@@ -54,9 +56,11 @@ def _ranked_rule(size: Column, v: Column, n_equal: Column, prefix: str) -> Colum
             .otherwise(F.lit(f"{prefix}_mean")))
 
 
-def decide_slots(slots: DataFrame) -> DataFrame:
+def decide_slots(slots: DataFrame, key: list[str] = SLOT_KEY) -> DataFrame:
     """Every slot with its chosen value and rule, dropped slots included.
 
+    ``key`` names the columns that tell the slots apart; they are returned first.
+
     Rules, first match wins: a lone entry ('unique', even if null); any P5D (one wins,
     several averaged); else F5D, else P1D by lowest quality rank; else A5D like P5D;
     else all values equal and non-null ('equal_in'); otherwise 'skipped'.  Slots
@@ -71,12 +75,12 @@ def decide_slots(slots: DataFrame) -> DataFrame:
 
     # Most slots hold a single report; the array work only runs for contested ones.
     contested = F.col("n") > 1
-    typed = slots.select(*SLOT_KEY, "n", e.alias("entries"),
+    typed = slots.select(*key, "n", e.alias("entries"),
                          *[F.when(contested, of_type(t)).alias(a) for t, a in
                            (("P5D", "_p5"), ("F5D", "_f5"), ("P1D", "_p1"), ("A5D", "_a5"))])
     first_in = F.get(e, 0)["energy_in"]
     picks = typed.select(
-        *SLOT_KEY, "n", "_p5", "_f5", "_p1", "_a5",
+        *key, "n", "_p5", "_f5", "_p1", "_a5",
         F.size("_p5").alias("_np5"), F.size("_f5").alias("_nf5"),
         F.size("_p1").alias("_np1"), F.size("_a5").alias("_na5"),
         first_in.alias("_first"),
@@ -110,7 +114,7 @@ def decide_slots(slots: DataFrame) -> DataFrame:
             .when(c("_na5") > 1, F.lit("a5d_mean"))
             .when(c("_equal"), F.lit("equal_in"))
             .otherwise(F.lit("skipped")))
-    return picks.select(*SLOT_KEY, "n", value.alias("kWh"), rule.alias("rule"))
+    return picks.select(*key, "n", value.alias("kWh"), rule.alias("rule"))
 
 
 def reconcile_slots(decided: DataFrame) -> DataFrame:
@@ -135,3 +139,37 @@ def source_mix_by_month(resolved: DataFrame) -> DataFrame:
     return (resolved.groupBy("id", F.trunc(F.col("dt").cast("date"), "month").alias("month"),
                              "rule")
             .agg(F.count(F.lit(1)).alias("slots")))
+
+
+def monthly_restatements(entries: DataFrame, files: DataFrame) -> DataFrame:
+    """Monthly energy of each meter as it was known after each month of deliveries.
+
+    A slot is decided anew only for the months in which a file reported it; its value holds
+    until the next such month.  These versions are summed per meter and month first, so
+    that the months of deliveries meet a few sums and not the slots.
+    """
+    received = files.groupBy("file_name").agg(month_start(F.min("received_at")).alias("known_month"))
+    dated = entries.join(received, "file_name")
+    # The earliest copy of an entry among the files of each month.
+    reports = ["type", "energy_in", "energy_out", "dcm"]
+    place = F.struct(F.col("file_name").alias("file"), F.col("line_no").alias("line"))
+    copies = dated.groupBy(*SLOT_KEY, *reports, "known_month").agg(F.min(place).alias("first"))
+    months = F.collect_set("known_month").over(Window.partitionBy(*SLOT_KEY))
+    version = F.transform(F.filter("months", lambda m: m >= F.col("known_month")), lambda m: F.struct(
+        m.alias("since"), F.array_min(F.filter("months", lambda later: later > m)).alias("until")))
+    versions = copies.withColumn("months", months).select(*SLOT_KEY, *reports, "first", F.inline(version))
+    key = [*SLOT_KEY, "since", "until"]
+    distinct = (versions.groupBy(*key, *reports).agg(F.min("first").alias("first"))
+                .select(*key, *reports, F.col("first.file").alias("first_file"), F.col("first.line").alias("first_line")))
+    kept = decide_slots(collect_slots(distinct, key=key), key).filter(~F.col("rule").isin("skipped", "error"))
+    sums = (kept.groupBy("id", month_start(F.col("dt")).alias("month"), "since", "until")
+            .agg(F.sum("kWh").alias("kwh"), F.count(F.lit(1)).alias("slots")))
+
+    reported = (dated.select("id", month_start(F.col("dt")).alias("month"), "known_month", "file_name").distinct()
+                .groupBy("id", "month", "known_month").agg(F.count(F.lit(1)).alias("files")))
+    known = reported.alias("r").join(sums.alias("s"), (F.col("r.id") == F.col("s.id")) & (F.col("r.month") == F.col("s.month"))
+                                     & (F.col("since") <= F.col("known_month"))
+                                     & (F.col("until").isNull() | (F.col("known_month") < F.col("until"))), "left")
+    return known.groupBy("r.id", "r.month", "known_month", "files").agg(
+        F.coalesce(F.sum("kwh"), F.lit(0.0)).alias("kwh"), F.coalesce(F.sum("slots"), F.lit(0)).alias("slots")
+    ).select("id", "month", "known_month", "files", "kwh", "slots")

@@ -244,3 +244,20 @@ def cohort_readings_from_files(spark: SparkSession, series_folder: str,
     readings = rows.select("id", F.col("index").alias("timestamp"),
                            nan_to_null(F.col("kWh")).alias("kWh"))
     return ops.in_analysis_window(readings)
+
+
+def cohort_readings_from_archives(spark: SparkSession, location: str, metadata: DataFrame,
+                                  out_dir: str | None = None) -> DataFrame:
+    """Cohort readings in the analysis window straight from a folder of compressed archives.
+
+    Writes ``rejected`` (members and archives that could not be read, with a reason) and
+    ``readings`` below ``out_dir``, and returns the readings as stored.  A storage error
+    fails the job.
+    """
+    from wattgrid.sources.archives import members_to_rows, read_archive_members, rejected_members
+    out = output_dir(spark, "archive_readings", out_dir)
+    lines = read_archive_members(spark, location)
+    write_parquet(rejected_members(lines), f"{out}/rejected")
+    cohort = cohort_ops.select_cohort(cohort_ops.standardize_contracts(metadata))
+    readings = ops.gather_cohort_readings(ops.load_meter_archive(members_to_rows(lines)), cohort_ops.cohort_meters(cohort))
+    return write_parquet(readings, f"{out}/readings", sort_by=["id", "timestamp"])

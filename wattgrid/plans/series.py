@@ -123,6 +123,15 @@ def impute_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return impute.impute_series(reconcile_slots(spark, tables_dir))
 
 
+def imputation_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return impute.imputation_backtest(reconcile_slots(spark, tables_dir))
+
+
+def monthly_energy_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each meter's monthly energy changed as late and corrected files arrived."""
+    return reconcile.monthly_restatements(entries_table(spark, tables_dir), exchange_files(spark, tables_dir))
+
+
 def imputation_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-meter imputation counters as a lazy plan."""
     resolved = reconcile_slots(spark, tables_dir)

@@ -141,9 +141,11 @@ def members_to_rows(lines: DataFrame) -> DataFrame:
         value = F.get(f, F.array_position(names, name).cast("int") - 1)
         return F.when(value != "", value)
 
+    # Spark may test a later filter on the time before the one on line numbers.
+    time = F.when(F.col("line_no") > 1, F.to_timestamp_ntz(field("index"), F.lit("yyyy-MM-dd HH:mm:ss")))
     return data.select(
         F.col("member"),
-        F.to_timestamp_ntz(field("index"), F.lit("yyyy-MM-dd HH:mm:ss")).alias("index"),
+        time.alias("index"),
         field("fl").try_cast("int").alias("fl"),
         field("kWh").try_cast("double").alias("kWh"),
         field("imp").try_cast("int").alias("imp"))
