@@ -84,6 +84,23 @@ def test_lines(spark):
     assert texts[7] == docs[7][1] and len(texts[60]) < len(docs[7][1])
 
 
+def test_short_runs_of_lines(spark):
+    # Made-up passages of two to four lines, some with a blank line inside, between lines of one document only.
+    passages = [[f"passage {p} line {i}" for i in range(2 + p % 3)] for p in range(60)]
+    joint = lambda p: "\n\n" if p % 2 else "\n"
+    docs = [(d * 60 + p, f"top {d} {p}\n{joint(p).join(lines)}\nend {d} {p}", "s", 0)
+            for d in range(3) for p, lines in enumerate(passages)]
+    rows = line_chunks.remove_repeated_chunks(spark.createDataFrame(docs, SCHEMA)).collect()
+    texts = {r.doc_id: r.text for r in rows}
+    assert all(texts[i] == text for i, text, *_ in docs[:60])
+    assert all(texts[i].startswith(text.split("\n")[0]) and texts[i].endswith(text.split("\n")[-1]) for i, text, *_ in docs)
+    left = sum(texts[i].count("passage") for i in range(60, 180))
+    assert left < 0.15 * 2 * sum(map(len, passages))
+    # A single line that repeats is no run.
+    single = [(i, f"own {i}\nshared line\nlast {i}", "s", 0) for i in range(9)]
+    assert all(r.n_removed_lines == 0 for r in line_chunks.remove_repeated_chunks(spark.createDataFrame(single, SCHEMA)).collect())
+
+
 @pytest.mark.parametrize("remove", [passages.remove_passages, byte_repeats.remove_strings, line_chunks.remove_repeated_chunks])
 def test_empty_table(spark, remove):
     assert remove(spark.createDataFrame([], SCHEMA)).count() == 0
