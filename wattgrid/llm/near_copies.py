@@ -28,7 +28,8 @@ BAND, BANDS = 5, 32
 HASHES = BAND * BANDS
 STEP = 32  # values compared before each look at the posterior
 NO_ID = (1 << 63) - 1  # stands for a null id, so that it comes last
-BLOCK = 1_000  # documents compared with each other in one go
+# Documents compared with each other in one go, and their n-grams: long documents make smaller blocks.
+BLOCK, BLOCK_GRAMS = 1_000, 2_000_000
 MULTIPLIERS, SHIFTS = np.random.default_rng(11).integers(1, 1 << 63, (2, HASHES), np.uint64) | np.uint64(1)
 
 
@@ -68,16 +69,17 @@ def agreements_needed(threshold: float, tolerance: float, compared: int) -> int:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A digest of each document's n-grams and a hash of each band of its signature."""
+    """A digest of each document's n-grams, their number and a hash of each band of its signature."""
     for batch in batches:
-        digests, bands = [], []
+        digests, sizes, bands = [], [], []
         for text in batch["text"]:
             grams = word_grams(text.as_py())
             digests.append(xxhash.xxh3_128_digest(grams.tobytes()) if len(grams) else None)
+            sizes.append(len(grams))
             values = signature(grams).reshape(BANDS, BAND) if len(grams) else np.zeros((0, BAND), np.uint64)
             bands.append([xxhash.xxh3_64_intdigest(v.tobytes(), i) - (1 << 63) for i, v in enumerate(values)])
-        yield pa.RecordBatch.from_arrays([batch["id"], pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                                         names=["id", "digest", "bands"])
+        yield pa.RecordBatch.from_arrays([batch["id"], pa.array(digests, pa.binary()), pa.array(sizes, pa.int64()),
+                                          pa.array(bands, pa.list_(pa.int64()))], names=["id", "digest", "grams", "bands"])
 
 
 def _links(threshold: float, tolerance: float) -> Callable:
@@ -196,20 +198,23 @@ def _classes(docs: DataFrame, threshold: float, tolerance: float) -> DataFrame:
     """id, class and n_links of each row; an id is the doc_id with a hash of the text."""
     texts = docs.select(_number(F.col("doc_id")), "text")
     signed = stored(texts.withColumn("id", F.struct("id", F.xxhash64("text").alias("version")))
-                    .mapInArrow(_sign, "id struct<id:bigint,version:bigint>, digest binary, bands array<bigint>"),
+                    .mapInArrow(_sign, "id struct<id:bigint,version:bigint>, digest binary, grams bigint, bands array<bigint>"),
                     "signatures")
     # A node for each set of n-grams; documents with the same set have the same bands.
     nodes = stored(signed.filter(F.col("digest").isNotNull()).groupBy("digest")
-                   .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"), F.any_value("bands").alias("bands"))
+                   .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"), F.any_value("grams").alias("grams"),
+                        F.any_value("bands").alias("bands"))
                    .withColumn("node", F.monotonically_increasing_id()), "gram_sets")
     met = nodes.select("node", F.explode("bands").alias("band"))
     hubs = met.groupBy("band").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     near = connected(met.join(hubs, "band").select(F.col("node").alias("a"), F.col("hub").alias("b")))
 
     # A group too large to compare at once is split into blocks, and every two blocks meet.
-    near = near.union(near.select("root", "root").distinct())
-    blocks = near.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    placed = (near.join(blocks, "root").join(nodes.select("node", "first.*", "copies"), "node")
+    near = (near.union(near.select("root", "root").distinct())
+            .join(nodes.select("node", "first.*", "copies", "grams"), "node"))
+    needed = F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("grams") / BLOCK_GRAMS)
+    blocks = near.groupBy("root").agg(F.ceil(needed).cast("int").alias("blocks"))
+    placed = (near.join(blocks, "root")
               .withColumn("side", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))
     pairs = (texts.withColumn("version", F.xxhash64("text")).join(placed, ["id", "version"])
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
