@@ -185,3 +185,12 @@ def test_near_copies(spark, docs, block, monkeypatch):
         groups[c].append(i)
     assert (collections.Counter(r.doc_id for r in kept.collect())
             == collections.Counter(rows[min(g, key=order)][0] for g in groups.values()))
+
+
+def test_links_of_long_near_copies_are_counted_once(spark, monkeypatch):
+    # Each pair gets two blocks, and about half of the pairs leave one of them empty.
+    monkeypatch.setattr(near_copies, "BLOCK_GRAMS", 100)
+    texts = [" ".join(f"w{pair}x{i}" for i in range(60 + more)) for pair in range(20) for more in (0, 1)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = sorted(map(tuple, near_copies.similar_documents(docs).collect()))
+    assert got == [(i, i - i % 2, 1) for i in range(len(texts))]

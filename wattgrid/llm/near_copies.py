@@ -96,7 +96,7 @@ def _links(threshold: float, tolerance: float) -> Callable:
         _, numbers = np.unique(np.concatenate(grams), return_inverse=True)
         begin = np.cumsum(sizes) - sizes
         copies, side = np.array([r["copies"] for r in rows]), np.array([r["side"] for r in rows])
-        across = side.min() != side.max()  # two blocks: only pairs between them are new
+        across = rows[0]["low"] != rows[0]["high"]  # two blocks, of which one may be empty: only pairs between them are new
         links, root = np.zeros(len(rows), np.int64), np.arange(len(rows))
         marked = np.zeros(numbers.max() + 1, bool)
         for a in range(len(rows) - 1):
