@@ -1,8 +1,10 @@
-"""Removal of word passages that an earlier document holds, by prefix-partitioned suffix trees.
+"""Removal of word passages that an earlier document holds, by suffix trees around repeated anchors.
 
-The suffixes of all texts are split by prefixes of varying length into groups that fit in
-memory.  Each group's suffix tree is grown from the root, word by word, following only nodes
-with two suffixes or more.  The nodes as deep as a window is long are the repeats.
+The suffixes aren't split by their prefixes, as then every word of every text would be sent
+on with the words of a window.  Only texts around anchors that repeat are gathered, by anchor (see
+``repeats``); equal windows have equal anchors, so no repeat is lost.  The suffix trees of the
+gathered pieces are grown from the root, word by word, following only nodes with two suffixes
+or more.  The nodes as deep as a window is long are the repeats.
 """
 
 from __future__ import annotations
