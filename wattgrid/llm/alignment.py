@@ -15,7 +15,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -27,7 +27,7 @@ PART = re.compile(r"\s*\S+(?:[^\S \n]\s*\S+)*(?:[^\S \n]\s*$)?|\s+")
 SPACE = "▁"
 # Characters of text that a Python worker remembers before starting afresh, and that it aligns
 # at once.
-REMEMBERED_CHARS = 6_000_000
+REMEMBERED_CHARS = 4_000_000
 CHARS_AT_ONCE = 300_000
 ID_BITS = 20  # of a token's id within a pair
 # A pair of tokens that holds more than this share of all links goes to every executor; there
@@ -159,7 +159,7 @@ def groups_of(last: np.ndarray, n: int) -> np.ndarray:
     return np.cumsum(after[:n])
 
 
-def align_texts(texts: list[str], tokens: Tokens, names: np.ndarray) -> pa.StructArray:
+def align_texts(texts: list[str], tokens: Tokens, names: np.ndarray) -> dict[str, pa.Array]:
     """Groups of linked tokens of each text, written out, and its distinct pairs with their number."""
     (a, n_a), (b, n_b) = tokens.encode(texts)
     a_end, b_end = np.cumsum(tokens.width[0][a]), np.cumsum(tokens.width[1][b])
@@ -192,34 +192,8 @@ def align_texts(texts: list[str], tokens: Tokens, names: np.ndarray) -> pa.Struc
     stops = np.cumsum(n_a + n_b).tolist()
     words = names[written].tolist()
     groups = ["".join(words[i:j])[:-1] for i, j in zip([0, *stops], stops)]
-    return pa.StructArray.from_arrays(
-        [pa.array(n_a), pa.array(n_b), pa.array(n_groups), pa.array(groups, pa.string()),
-         pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), links)],
-        names=["n_a", "n_b", "n_groups", "groups", "links"])
-
-
-def align(text: Column, byte_vocabulary: str, piece_model: bytes) -> Column:
-    """Struct of the tokens of both vocabularies (``n_a``, ``n_b``), the groups between shared
-    ends (``n_groups``; ``groups`` as ``a1,a2|b1;a3|b2``) and the linked pairs of ids with the
-    number of their links."""
-
-    @F.arrow_udf("struct<n_a: bigint, n_b: bigint, n_groups: bigint, groups: string, "
-                 "links: array<struct<pair: bigint, times: bigint>>>")
-    def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = Tokens(byte_vocabulary, piece_model)
-        size = max(len(tokens.a_bytes), len(tokens.b_bytes))
-        names = np.array([f"{i}{mark}" for i in range(size) for mark in ",|;"], object)
-        for texts in batches:
-            done, rows, chars = [], [], 0
-            for i, text in enumerate(texts, 1):
-                rows.append(text.as_py() or "")
-                chars += len(rows[-1])
-                if chars > CHARS_AT_ONCE or i == len(texts):
-                    done.append(align_texts(rows, tokens, names))
-                    rows, chars = [], 0
-            yield pa.concat_arrays(done)
-
-    return aligned(text)
+    return {"n_a": pa.array(n_a), "n_b": pa.array(n_b), "n_groups": pa.array(n_groups), "groups": pa.array(groups, pa.string()),
+            "links": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), links)}
 
 
 def weigh_links(aligned: DataFrame) -> DataFrame:
@@ -273,11 +247,32 @@ def weigh_links(aligned: DataFrame) -> DataFrame:
 def align_documents(docs: DataFrame, byte_vocabulary_file: str, piece_model_file: str) -> DataFrame:
     """Aligned tokens of every document: doc_id, n_a, n_b, n_groups, groups, links.
 
+    ``n_a`` and ``n_b`` are the tokens of each vocabulary.  ``groups`` lists the ids between
+    shared ends as ``a1,a2|b1;a3|b2``; ``links`` has the linked pairs of ids with their number.
+
     ``docs`` needs doc_id and text; other columns are left out.  Each text is encoded with a
     space before it.  Null and empty texts, and those whose tokens do not spell the text (it
     holds the character that stands for a space, for one), have no tokens, no groups and no
     links.  Repeated rows are aligned each; texts of any length are taken whole.
     """
     with open(byte_vocabulary_file, encoding="utf-8") as a, open(piece_model_file, "rb") as b:
-        aligned = align(F.col("text"), a.read(), b.read())
-    return docs.select("doc_id", aligned.alias("t")).select("doc_id", "t.*")
+        byte_vocabulary, piece_model = a.read(), b.read()
+
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = Tokens(byte_vocabulary, piece_model)
+        size = max(len(tokens.a_bytes), len(tokens.b_bytes))
+        names = np.array([f"{i}{mark}" for i in range(size) for mark in ",|;"], object)
+        for batch in batches:
+            ids, texts, first, chars = batch.column("doc_id"), [], 0, 0
+            for i, text in enumerate(batch.column("text"), 1):
+                texts.append(text.as_py() or "")
+                chars += len(texts[-1])
+                if chars > CHARS_AT_ONCE or i == len(ids):
+                    columns = align_texts(texts, tokens, names)
+                    yield pa.record_batch({"doc_id": ids[first:i], **columns})
+                    texts, first, chars = [], i, 0
+
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        aligned, f"doc_id {doc_id}, n_a bigint, n_b bigint, n_groups bigint, groups string, "
+                 "links array<struct<pair: bigint, times: bigint>>")
