@@ -18,7 +18,10 @@ def test_stages(spark, tmp_path):
         assert docs.columns == ["doc_id", "text", "source", "h1"], name
         sizes.append(collections.Counter(map(tuple, docs.collect())))
     judged, cleaned, single, mixed = sizes
-    assert good[-1] in judged and judged.total() == cleaned.total() > single.total()
+    assert good[-1] in judged and cleaned.total() > single.total()
+    # Document 60 is a copy of document 7, so all of its lines stand in an earlier place.
+    ids = [collections.Counter({row[0]: n for row, n in rows.items() if row[0] is not None}) for rows in (judged, cleaned)]
+    assert ids[0] - ids[1] == {60: 1}
     assert good[-1] in single and set(single.values()) == {1}
     assert set(mixed) <= set(single) and max(mixed.values()) <= 3
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()

@@ -8,6 +8,7 @@ one is a group, whose tokens of either vocabulary are linked to one another.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from itertools import chain
@@ -27,7 +28,7 @@ PART = re.compile(r"\s*\S+(?:[^\S \n]\s*\S+)*(?:[^\S \n]\s*$)?|\s+")
 SPACE = "▁"
 # Characters of text that a Python worker remembers before starting afresh, and that it aligns
 # at once.
-REMEMBERED_CHARS = 4_000_000
+REMEMBERED_CHARS = 3_000_000
 CHARS_AT_ONCE = 300_000
 ID_BITS = 20  # of a token's id within a pair
 # A pair of tokens that holds more than this share of all links goes to every executor; there
@@ -259,6 +260,7 @@ def align_documents(docs: DataFrame, byte_vocabulary_file: str, piece_model_file
         byte_vocabulary, piece_model = a.read(), b.read()
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core; threads take memory
         tokens = Tokens(byte_vocabulary, piece_model)
         size = max(len(tokens.a_bytes), len(tokens.b_bytes))
         names = np.array([f"{i}{mark}" for i in range(size) for mark in ",|;"], object)
