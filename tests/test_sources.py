@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import normalized
 from wattgrid.plans.inputs import archive_rows, exchange_lines, meter_metadata
-from wattgrid.sources.csv_tables import read_contract_metadata, read_meter_csvs, write_csv_table
+from wattgrid.schemas import METER_METADATA
+from wattgrid.sources.csv_tables import list_series_files, read_contract_metadata, read_meter_csvs, write_csv_table
 from wattgrid.sources.exchange_files import read_exchange_files
 
 
@@ -52,15 +53,45 @@ def test_meter_csvs_merge(spark, data_root, scratch_dir):
     assert normalized(back.collect()) == normalized(series.collect())
 
 
-def test_cohort_readings_from_files_match_tables(spark, data_root, scratch_dir):
+def test_features_from_files_match_tables(spark, data_root, scratch_dir):
     from wattgrid.plans import readings
     d = f"{data_root}/sf0.01"
-    table = readings.archive_readings(spark, d)
     folder = os.path.join(scratch_dir, "series")
-    os.makedirs(folder)
-    for meter, g in table.toPandas().groupby("id"):
-        g[["timestamp", "fl", "kWh", "imp"]].rename(columns={"timestamp": "index"}).to_csv(
-            os.path.join(folder, f"{meter}.csv"), index=False, date_format="%Y-%m-%d %H:%M:%S")
+    os.makedirs(f"{folder}/older")
+    for i, (meter, g) in enumerate(readings.archive_readings(spark, d).toPandas().groupby("id")):
+        # Columns in several orders, and some more that only a few files have.
+        g = g.rename(columns={"timestamp": "index"}).drop(columns="id").assign(note='a "b",\nc')
+        g = g[[*g.columns[i % 5:], *g.columns[:i % 5]]] if i % 3 else g.drop(columns="note")
+        g.to_csv(f"{folder}/{'older/' * (i % 2)}{meter}.csv", index=False, date_format="%Y-%m-%d %H:%M:%S")
     write_csv_table(meter_metadata(spark, d), f"{scratch_dir}/meta")
-    got = readings.cohort_readings_from_files(spark, folder, f"{scratch_dir}/meta")
-    assert normalized(got.collect()) == normalized(readings.cohort_readings(spark, d).collect())
+    got = readings.features_from_csv_files(spark, folder, f"{scratch_dir}/meta", f"{scratch_dir}/out")
+    assert got.count() > 100
+    assert normalized(got.collect()) == normalized(readings.features_table(spark, d).collect())
+
+
+def test_series_files_that_cannot_be_read(spark, scratch_dir):
+    texts = {  # made-up files
+        "good.csv": 'imp,"kWh","two\nlines",fl,index\r\n0,1.5,"x ""y"",\n",1,2021-01-01 00:00:00\r\n,,,,\r\n1,NaN,,0,2021-01-01 01:00:00\r\n',
+        "no energy.csv": "index,fl,imp\n2021-01-01 00:00:00,0,0\n", "empty.csv": "", "only_header.csv": "index,fl,kWh,imp\n",
+        "old.csv.bak": "index,fl,kWh,imp\n2021-01-01 00:00:00,0,1,0\n", "notes.txt": "-"}
+    for name, text in texts.items():
+        with open(f"{scratch_dir}/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    with open(f"{scratch_dir}/binary.csv", "wb") as f:
+        f.write(b"index,fl\xff\xfe")
+    files = list_series_files(spark, scratch_dir)
+    assert {r.id: r.reason for r in files.collect()} == {
+        "good": None, "only_header": None, "no energy": "missing kWh", "binary": "unreadable"}
+    rows = [(r.id, r["index"] and r["index"].hour, r.fl, str(r.kWh), r.imp) for r in read_meter_csvs(spark, scratch_dir).collect()]
+    assert sorted(rows, key=str) == sorted(
+        [("good", 0, 1, "1.5", 0), ("good", None, None, "None", None), ("good", 1, 0, "nan", 1)], key=str)
+
+
+def test_quoted_values_of_contract_metadata(spark, scratch_dir):
+    with open(f"{scratch_dir}/meta.csv", "w", encoding="utf-8", newline="") as f:
+        # Made up: line breaks, quotes and blanks in place names, and a further column.
+        f.write("municipio,extra," + ",".join(c for c in METER_METADATA.names if c != "municipio") + "\n"
+                + '"San ""Juan"",\nel Viejo",x, a ,1/2/2021,,9820,"",2.0TD' + "," * 6 + "\n")
+    row = read_contract_metadata(spark, f"{scratch_dir}/meta.csv").first()
+    assert row.municipio == 'San "Juan",\nel Viejo'
+    assert (row.cups, row.fecha_baja, row.codigo_postal, row.p1_kw) == (" a ", None, "", None)

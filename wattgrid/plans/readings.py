@@ -12,6 +12,8 @@ from wattgrid.operators import cohort as cohort_ops
 from wattgrid.operators import readings as ops
 from wattgrid.plans.cohort import cohort_table
 from wattgrid.plans.inputs import archive_rows, output_dir, write_parquet
+from wattgrid.sources.archives import members_to_rows, read_archive_members, rejected_members
+from wattgrid.sources.csv_tables import list_series_files, read_contract_metadata, read_series_files
 
 
 def archive_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,15 +79,11 @@ def household_features(spark: SparkSession, tables_dir: str,
 def lookup_meter(spark: SparkSession, tables_dir: str, meter_id: str | None = None) -> DataFrame:
     """One meter's cohort readings joined to its cohort rows.
 
-    Without ``meter_id`` the smallest cohort id is used; it is found by an aggregate
-    and joined as a one-row table, never collected.
+    Without ``meter_id`` the smallest id with such readings is used; it is found by an
+    aggregate and joined as a one-row table, never collected.
     """
     cohort = cohort_table(spark, tables_dir)
     meters = cohort_ops.cohort_meters(cohort)
-    if meter_id is None:
-        chosen = meters.agg(F.min("id").alias("id"))
-    else:
-        chosen = spark.range(1).select(F.lit(meter_id).alias("id"))
     raw = archive_rows(spark, tables_dir)
     if meter_id is not None:
         # A pushable predicate on the member name lets the scan skip other meters'
@@ -93,8 +91,10 @@ def lookup_meter(spark: SparkSession, tables_dir: str, meter_id: str | None = No
         member = F.col("member")
         raw = raw.filter(member.endswith(f"/{meter_id}.csv") | (member == f"{meter_id}.csv"))
     readings = ops.gather_cohort_readings(ops.load_meter_archive(raw), meters)
-    if meter_id is not None:
-        readings = readings.filter(F.col("id") == F.lit(meter_id))
+    if meter_id is None:
+        chosen = readings.agg(F.min("id").alias("id"))
+    else:
+        chosen = spark.range(1).select(F.lit(meter_id).alias("id"))
     picked = readings.join(F.broadcast(chosen), "id", "left_semi")
     contracts = cohort.join(F.broadcast(chosen), "id", "left_semi").drop("days_from_ref_to_end")
     return picked.join(contracts, "id", "left").select(
@@ -233,30 +233,45 @@ def approx_kwh_quantiles_by_tariff(spark: SparkSession, tables_dir: str,
                       F.col("_q")[2].alias("p99"))
 
 
-def cohort_readings_from_files(spark: SparkSession, series_folder: str,
-                               metadata_csv: str) -> DataFrame:
-    """Cohort readings in the analysis window from files instead of tables: a folder
-    of per-meter series CSV files and the contract metadata as a header CSV."""
-    from wattgrid.sources.csv_tables import read_contract_metadata, read_selected_meter_csvs
+def features_from_csv_files(spark: SparkSession, series_folder: str, metadata_csv: str,
+                            out_dir: str | None = None) -> DataFrame:
+    """Household features from files instead of tables: a folder of per-meter series CSV files
+    and the contract metadata as a header CSV.
+
+    Writes below ``out_dir``: ``series_files`` (every series file, with a reason where it could
+    not be read), ``cohort``, ``readings`` and ``features``; returns the features as stored.
+    Only the files of cohort meters are read beyond their header.
+    """
+    out = output_dir(spark, "csv_features", out_dir)
     contracts = cohort_ops.standardize_contracts(read_contract_metadata(spark, metadata_csv))
-    meters = cohort_ops.cohort_meters(cohort_ops.select_cohort(contracts))
-    rows = read_selected_meter_csvs(spark, series_folder, meters)
-    readings = rows.select("id", F.col("index").alias("timestamp"),
-                           nan_to_null(F.col("kWh")).alias("kWh"))
-    return ops.in_analysis_window(readings)
+    cohort = write_parquet(cohort_ops.select_cohort(contracts), f"{out}/cohort", sort_by=["id"])
+    meters = cohort_ops.cohort_meters(cohort)
+    files = write_parquet(list_series_files(spark, series_folder), f"{out}/series_files")
+    rows = read_series_files(spark, files.join(meters, "id", "left_semi"))
+    readings = write_parquet(ops.gather_cohort_readings(ops.load_meter_archive(rows), meters),
+                             f"{out}/readings", sort_by=["id", "timestamp"])
+    flagged = ops.meters_with_zero_runs(ops.zero_day_runs(ops.daily_totals(readings)))
+    return write_parquet(ops.household_features(readings, flagged, cohort), f"{out}/features",
+                         sort_by=["id", "timestamp"])
+
+
+def read_compressed_archives(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
+    """The rows of all readable members of a folder of compressed archives."""
+    out = output_dir(spark, "archive_lines", out_dir)
+    return members_to_rows(write_parquet(read_archive_members(spark, location), f"{out}/lines"))
 
 
 def cohort_readings_from_archives(spark: SparkSession, location: str, metadata: DataFrame,
                                   out_dir: str | None = None) -> DataFrame:
     """Cohort readings in the analysis window straight from a folder of compressed archives.
 
-    Writes ``rejected`` (members and archives that could not be read, with a reason) and
+    Writes ``lines`` (all lines of all members), ``rejected`` (members and archives that could not be read, with a reason) and
     ``readings`` below ``out_dir``, and returns the readings as stored.  A storage error
     fails the job.
     """
-    from wattgrid.sources.archives import members_to_rows, read_archive_members, rejected_members
     out = output_dir(spark, "archive_readings", out_dir)
-    lines = read_archive_members(spark, location)
+    # The lines are stored, so that the archives are unpacked once for both results.
+    lines = write_parquet(read_archive_members(spark, location), f"{out}/lines")
     write_parquet(rejected_members(lines), f"{out}/rejected")
     cohort = cohort_ops.select_cohort(cohort_ops.standardize_contracts(metadata))
     readings = ops.gather_cohort_readings(ops.load_meter_archive(members_to_rows(lines)), cohort_ops.cohort_meters(cohort))

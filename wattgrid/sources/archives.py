@@ -1,10 +1,10 @@
-"""Reading published .tar.zst archives of per-meter CSV members.
+"""Reading and writing published .tar.zst archives of per-meter CSV members.
 
 Archives do not split, so the unit of parallelism is the archive: a DataFrame holds
 one row per archive path, each task streams its archive (zstd frame -> tar stream)
 straight from storage through ``pyarrow.fs`` and emits member lines in Arrow
-batches.  Nothing is unpacked to local disk and no archive is loaded whole into
-memory.  Members with unsafe names (absolute paths, '..' parts), that are not regular
+batches.  Nothing is unpacked to local disk, and neither an archive nor a member is held
+in memory.  Members with unsafe names (absolute paths, '..' parts), that are not regular
 files or that are not valid UTF-8 text are not read; they come out as one row with a
 rejection reason, as does an archive whose stream is corrupt (its members read so far
 are kept).  An error of the storage is none of these: it fails the task, so that Spark
@@ -13,14 +13,23 @@ reads the archive again.
 
 from __future__ import annotations
 
+import io
+import math
 import posixpath
 import tarfile
+import uuid
 from collections.abc import Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.fs as pafs
+import zstandard
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattgrid.functions.times import format_seconds
 
 MEMBER_LINES = pa.schema([("archive", pa.string()), ("member", pa.string()),
                           ("line_no", pa.int64()), ("line", pa.string()),
@@ -45,13 +54,11 @@ def member_rejection(info: tarfile.TarInfo) -> str | None:
 
 
 def _open(path: str):
-    import pyarrow.fs as pafs
     fs, inner = pafs.FileSystem.from_uri(path)
     return fs.open_input_stream(inner, compression=None)
 
 
 def _archive_lines(path: str) -> Iterator[pa.RecordBatch]:
-    import zstandard
     cols: dict[str, list] = {n: [] for n in MEMBER_LINES.names}
 
     def add(member, line_no, line, header, reason):
@@ -77,16 +84,19 @@ def _archive_lines(path: str) -> Iterator[pa.RecordBatch]:
                     handle = tar.extractfile(info)
                     if handle is None:
                         continue
-                    # One member (one meter's series) is decoded completely before
-                    # any of its lines are emitted, so a bad byte adds no rows.
-                    try:
-                        texts = [b.decode("utf-8").rstrip("\r\n") for b in handle]
-                    except UnicodeDecodeError:
-                        add(info.name, None, None, None, "unreadable")
-                        continue
-                    header = texts[0] if texts else None
-                    for no, text in enumerate(texts, start=1):
+                    # A member that turns out unreadable keeps the lines before that place here;
+                    # members_to_rows leaves them out.
+                    header = None
+                    for no, data in enumerate(handle, start=1):
+                        try:
+                            text = data.decode("utf-8").rstrip("\r\n")
+                        except UnicodeDecodeError:
+                            add(info.name, None, None, None, "unreadable")
+                            break
+                        header = text if no == 1 else header
                         add(info.name, no, text, header, None)
+                        if len(cols["line"]) >= BATCH_ROWS:
+                            yield flush()
                     if len(cols["line"]) >= BATCH_ROWS:
                         yield flush()
     except (tarfile.TarError, zstandard.ZstdError, EOFError):
@@ -131,10 +141,12 @@ def members_to_rows(lines: DataFrame) -> DataFrame:
 
     Each member's first line is its header; fields are picked by column name, so the
     column order inside a member does not matter.  Members whose header lacks one of
-    index, fl, kWh and imp, and rejected members, contribute no rows.
+    index, fl, kWh and imp, and rejected members, contribute no rows.  ``lines`` is read
+    twice; where it comes from archives, store it first.
     """
     names = F.split(F.col("header"), ",", -1)
-    data = lines.filter(F.col("reason").isNull() & (F.col("line_no") > 1) & _has_series_columns())
+    unreadable = lines.filter("reason = 'unreadable'").select("archive", "member")
+    data = lines.join(unreadable, ["archive", "member"], "left_anti").filter(F.col("reason").isNull() & (F.col("line_no") > 1) & _has_series_columns())
     f = F.split(F.col("line"), ",", -1)
 
     def field(name: str):
@@ -151,4 +163,66 @@ def members_to_rows(lines: DataFrame) -> DataFrame:
         field("imp").try_cast("int").alias("imp"))
 
 
-__all__ = ["read_archive_members", "members_to_rows", "member_rejection", "rejected_members"]
+class _Lines(io.RawIOBase):
+    """Text lines as a readable file."""
+
+    def __init__(self, lines: Iterator[str]):
+        self.lines, self.rest = lines, b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        while not self.rest and (line := next(self.lines, None)) is not None:
+            self.rest = line.encode("utf-8") + b"\n"
+        n = min(len(buffer), len(self.rest))
+        buffer[:n], self.rest = self.rest[:n], self.rest[n:]
+        return n
+
+
+def _write_attempt(folder: str, header: str):
+    """Packs the lines of a partition, sorted by member, into an archive of this attempt's own."""
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        if (first := next(rows, None)) is None:
+            return
+        context = TaskContext.get()
+        name = f"series_{context.partitionId():06d}.tar.zst"
+        fs, root = pafs.FileSystem.from_uri(folder)
+        path = f"{root}/{context.taskAttemptId()}_{name}"
+        with (fs.open_output_stream(path, compression=None) as out,
+              zstandard.ZstdCompressor().stream_writer(out, closefd=False) as packed,
+              tarfile.open(fileobj=packed, mode="w|") as tar):
+            for (member, size), lines in groupby(chain([first], rows), key=itemgetter("member", "size")):
+                info = tarfile.TarInfo(member)
+                info.size = size + len(header) + 1
+                tar.addfile(info, io.BufferedReader(_Lines(chain([header], map(itemgetter("line"), lines)))))
+        yield pa.RecordBatch.from_pydict({"path": [path], "name": [name]})
+    return write
+
+
+def write_archives(rows: DataFrame, folder: str, archive_rows: int = 1_000_000, fewest: int = 1) -> None:
+    """Write archive rows (member, index, fl, kWh, imp) as .tar.zst archives in ``folder``, a URI:
+    each member is one CSV file in one archive, in time order.
+
+    An archive takes about ``archive_rows`` rows, or one longer member.  Tasks write below a
+    folder of their own; only the archives of tasks that succeeded are moved to ``folder``, so a
+    repeated task leaves neither partial nor double archives.  ``folder`` must not hold archives.
+    """
+    fs, root = pafs.FileSystem.from_uri(folder)
+    if any(f.path.endswith(".tar.zst") for f in fs.get_file_info(pafs.FileSelector(root, allow_not_found=True))):
+        raise FileExistsError(f"{folder} holds archives already")
+    attempts = f"_attempts_{uuid.uuid4().hex}"
+    fs.create_dir(f"{root}/{attempts}", recursive=True)
+    time = F.when(F.col("index").isNull(), "").otherwise(format_seconds(F.col("index")))
+    number = lambda name: F.coalesce(F.col(name).cast("string"), F.lit(""))
+    line = F.concat_ws(",", time, number("fl"), number("kWh"), number("imp"))
+    # A member's size stands before its text.
+    size = F.sum(F.octet_length("line") + 1).over(Window.partitionBy("member"))
+    archives = max(fewest, math.ceil(rows.count() / archive_rows))
+    done = (rows.select("member", "index", line.alias("line")).repartition(archives, "member")
+            .withColumn("size", size).sortWithinPartitions("member", "index").select("member", "size", "line")
+            .mapInArrow(_write_attempt(f"{folder.rstrip('/')}/{attempts}", ",".join(SERIES_COLUMNS)), "path string, name string"))
+    for path, name in done.collect():  # one row for each archive
+        fs.move(path, f"{root}/{name}")
+    fs.delete_dir(f"{root}/{attempts}")
