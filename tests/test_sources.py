@@ -71,7 +71,7 @@ def test_features_from_files_match_tables(spark, data_root, scratch_dir):
 
 def test_series_files_that_cannot_be_read(spark, scratch_dir):
     texts = {  # made-up files
-        "good.csv": 'imp,"kWh","two\nlines",fl,index\r\n0,1.5,"x ""y"",\n",1,2021-01-01 00:00:00\r\n,,,,\r\n1,NaN,,0,2021-01-01 01:00:00\r\n',
+        "good.csv": 'imp,"kWh","two ""words""",fl,index\r\n0,1.5,"x ""y"",\n",1,2021-01-01 00:00:00\r\n,,,,\r\n1,NaN,,0,2021-01-01 01:00:00\r\n',
         "no energy.csv": "index,fl,imp\n2021-01-01 00:00:00,0,0\n", "empty.csv": "", "only_header.csv": "index,fl,kWh,imp\n",
         "old.csv.bak": "index,fl,kWh,imp\n2021-01-01 00:00:00,0,1,0\n", "notes.txt": "-"}
     for name, text in texts.items():

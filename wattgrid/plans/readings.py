@@ -3,6 +3,8 @@ features and profiling reports."""
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,8 +12,10 @@ from wattgrid.functions.numbers import nan_to_null
 from wattgrid.functions.times import epoch_seconds, format_seconds, month_start, summer_flag
 from wattgrid.operators import cohort as cohort_ops
 from wattgrid.operators import readings as ops
+from wattgrid.operators import summaries
+from wattgrid.operators.validity import with_valid_contract
 from wattgrid.plans.cohort import cohort_table
-from wattgrid.plans.inputs import archive_rows, output_dir, write_parquet
+from wattgrid.plans.inputs import archive_rows, meter_metadata, output_dir, write_parquet
 from wattgrid.sources.archives import members_to_rows, read_archive_members, rejected_members
 from wattgrid.sources.csv_tables import list_series_files, read_contract_metadata, read_series_files
 
@@ -276,3 +280,27 @@ def cohort_readings_from_archives(spark: SparkSession, location: str, metadata:
     cohort = cohort_ops.select_cohort(cohort_ops.standardize_contracts(metadata))
     readings = ops.gather_cohort_readings(ops.load_meter_archive(members_to_rows(lines)), cohort_ops.cohort_meters(cohort))
     return write_parquet(readings, f"{out}/readings", sort_by=["id", "timestamp"])
+
+
+def readings_with_valid_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every archived reading once, with the one contract valid on its day."""
+    contracts = cohort_ops.standardize_contracts(meter_metadata(spark, tables_dir))
+    return with_valid_contract(archive_readings(spark, tables_dir), contracts)
+
+
+def household_month_overlap(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How many cohort households have readings in both months of each pair; stores one small
+    summary for each month and answers from these."""
+    path = output_dir(spark, "month_summaries", out_dir) + "/households"
+    return summaries.month_overlaps(write_parquet(summaries.monthly_households(cohort_readings(spark, tables_dir)), path))
+
+
+def load_percentiles_for_periods(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                 periods: list[tuple[_dt.date, _dt.date]] | None = None) -> DataFrame:
+    """Percentiles of the cohort's hourly load in each period (first and last day; by default
+    every month and year with readings); stores one small summary for each day and answers from these."""
+    path = output_dir(spark, "day_summaries", out_dir) + "/loads"
+    daily = write_parquet(summaries.daily_loads(cohort_readings(spark, tables_dir)), path)
+    asked = (summaries.calendar_periods(daily) if periods is None
+             else spark.createDataFrame(periods, "first_day date, last_day date"))
+    return summaries.load_percentiles(daily, asked)
