@@ -63,6 +63,16 @@ def test_pieces_follow_their_weights():
         assert abs(ways[ids] / 20_000 - weight / sum(weights.values())) < 0.02
 
 
+def test_long_runs_are_sampled_alike_everywhere():
+    known = pieces.Pieces(pieces.read_model(MODEL))
+    word, repeats, n = "electricity", 40, 4_000
+    got = pieces.encode_texts([word * repeats] * n, np.arange(n, dtype=np.uint64), pieces.Lattices(known)).to_pylist()
+    ends = collections.Counter(end for ids in got for end in np.cumsum(known.width[ids]).tolist())
+    for letter in range(len(word)):  # away from the ends of the run, which differ
+        shares = [ends[1 + letter + len(word) * k] / n for k in range(2, repeats - 2)]
+        assert max(shares) - min(shares) < 0.07
+
+
 def test_mix(spark):
     rows = [(i, "w " * (i % 50 + 1), f"s{i % 4}" if i % 9 else None) for i in range(2_000)]
     docs = spark.createDataFrame(rows + [(5000, None, "s1"), (5001, "", "only empty")], "doc_id bigint, text string, source string")

@@ -18,9 +18,8 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Pieces are spaces, or characters after optional spaces.  Longer runs are cut, so that the
-# weight of a part's segmentations stays within the range of a double.
-PART = re.compile(r" {0,15}[^ \n]{1,48}| {1,16}|\n")
+# Pieces are spaces, or characters after optional spaces.
+PART = re.compile(r" *[^ \n]+| +|\n")
 SPACE = "▁"
 SPELLED = 1e-5  # weight of a character without a piece, which is spelled in bytes
 # Lattice edges remembered per Python worker before starting afresh, and characters of
@@ -114,15 +113,19 @@ class Lattices(dict):
         begins, ends, ids = begins[order], ends[order], ids[order]
         depth = ends - begin[ends - 1]
         source = np.where(begins == begin[begins], 0, begins)  # node: characters before it
-        weight = np.where(ids < 0, SPELLED, self.pieces.weight[ids])
-        ways, share = np.ones(len(chars) + 1), np.zeros(len(ids))
+        # Logarithms, as the weights of a long part's segmentations are too small for a double.
+        weight = np.log(np.where(ids < 0, SPELLED, self.pieces.weight[ids]))
+        ways, share = np.zeros(len(chars) + 1), np.zeros(len(ids))
         by_depth = np.argsort(depth, kind="stable")
         for edges in np.split(by_depth, np.flatnonzero(np.diff(depth[by_depth])) + 1):
-            way, node = ways[source[edges]] * weight[edges], ends[edges]
+            way, node = ways[source[edges]] + weight[edges], ends[edges]
             first = np.flatnonzero(np.diff(node, prepend=-1))
+            each = np.diff(first, append=len(node))
+            most = np.maximum.reduceat(way, first)
+            way = np.exp(way - np.repeat(most, each))
             total = np.add.reduceat(way, first)
-            ways[node[first]] = total
-            share[edges] = way / np.repeat(total, np.diff(first, append=len(node)))
+            ways[node[first]] = most + np.log(total)
+            share[edges] = way / np.repeat(total, each)
         first = np.flatnonzero(np.diff(ends, prepend=-1))
         summed = np.cumsum(share)
         before = np.repeat(summed[first] - share[first], np.diff(first, append=len(ends)))
@@ -272,7 +275,8 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
 
     ``docs`` needs doc_id and text; other columns are left out.  ``lossless`` tells whether
     decoding the pieces gave the text again.  Null texts count as empty; rows with the same
-    id and text get the same pieces.
+    id and text get the same pieces.  Long texts are encoded whole, also where they have no
+    spaces; no rows give no result.
     """
     return (docs.select("doc_id", encode(F.col("text"), F.col("doc_id"), read_model(model_file)).alias("e"))
             .select("doc_id", "e.pieces", F.size("e.pieces").alias("n_pieces"), "e.lossless"))
