@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.texts import SCHEMA, documents
@@ -90,8 +91,10 @@ def test_word_codec(spark):
     texts = odd_texts(2_000) + [t for _, t, *_ in documents()]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id bigint, text string, ids int")
     library = Tokenizer.from_file(WORDS)
-    got = word_codec.encode_documents(docs.repartition(3), WORDS).collect()
-    assert len(got) == len(texts)
+    with open(WORDS, encoding="utf-8") as f:
+        decoded_later = word_codec.decode(F.col("ids"), f.read())
+    got = word_codec.encode_documents(docs.repartition(3), WORDS).withColumn("again", decoded_later).collect()
+    assert len(got) == len(texts) and all(r.again == r.decoded for r in got)
     for r in got:
         ids = library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
         assert r.ids == ids, texts[r.doc_id]

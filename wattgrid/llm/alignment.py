@@ -29,7 +29,8 @@ SPACE = "▁"
 # Characters of text that a Python worker remembers before starting afresh, and that it aligns
 # at once.
 REMEMBERED_CHARS = 3_000_000
-CHARS_AT_ONCE = 300_000
+CHARS_AT_ONCE = 200_000
+ROWS_AT_ONCE = 500  # whose links are looked up at once
 ID_BITS = 20  # of a token's id within a pair
 # A pair of tokens that holds more than this share of all links goes to every executor; there
 # can't be more of them than its inverse.
@@ -216,17 +217,17 @@ def weigh_links(aligned: DataFrame) -> DataFrame:
 
     @F.arrow_udf("struct<count_sum: bigint, n_best: bigint, others: array<struct<pair: bigint, times: bigint>>>")
     def look_up(links: pa.Array) -> pa.Array:
-        links = links.fill_null([]) if links.null_count else links
+        return pa.concat_arrays([look_up_some(links.slice(i, ROWS_AT_ONCE)) for i in range(0, len(links), ROWS_AT_ONCE)])
+
+    def look_up_some(links: pa.ListArray) -> pa.StructArray:
         flat, offsets = links.flatten(), links.offsets.to_numpy() - links.offsets[0].as_py()
         pair, times = (flat.field(i).to_numpy() for i in (0, 1))
-        at = np.minimum(np.searchsorted(pairs, pair), max(len(pairs) - 1, 0))
-        hit = pairs[at] == pair if len(pairs) else np.zeros(len(pair), bool)
         row = np.repeat(np.arange(len(links)), np.diff(offsets))
-        weight = np.where(hit, times, 0)
+        at = np.searchsorted(pairs, pair)
+        hit = np.append(pairs, -1)[at] == pair
         total, top = np.zeros(len(links), np.int64), np.zeros(len(links), np.int64)
-        if len(pairs):
-            np.add.at(total, row, weight * seen[at])
-            np.add.at(top, row, weight * best[at])
+        np.add.at(total, row[hit], times[hit] * seen[at[hit]])
+        np.add.at(top, row[hit], times[hit] * best[at[hit]])
         rest = np.concatenate([[0], np.cumsum(np.bincount(row[~hit], minlength=len(links)))])
         return pa.StructArray.from_arrays(
             [pa.array(total), pa.array(top),

@@ -98,23 +98,6 @@ class Encoder:
         return ids
 
 
-def encode(text: Column, vocabulary: str) -> Column:
-    """Token ids of a text by a tokenizer file's content (byte-level pairs, a few MB); null: none.
-
-    Special strings of the vocabulary become their own ids where they stand in a text.
-    """
-
-    @F.arrow_udf("array<int>")
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(vocabulary)
-        for texts in batches:
-            yield pa.array(chain.from_iterable(
-                encoder.encode([t.as_py() or "" for t in texts[i:i + TEXTS_AT_ONCE]])
-                for i in range(0, len(texts), TEXTS_AT_ONCE)), pa.list_(pa.int32()))
-
-    return ids.asNondeterministic()(text)  # never worked out twice for one row
-
-
 def decode(ids: Column, vocabulary: str) -> Column:
     """The text that the vocabulary's own decoder makes of token ids, special ones included."""
 
@@ -132,9 +115,20 @@ def encode_documents(docs: DataFrame, vocabulary_file: str) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are left out.  Null and empty texts
     have no tokens and decode to empty text; each repeated row gives a row; no rows, no result.
-    Texts are encoded whole, whatever their length.
+    Texts are encoded whole, whatever their length.  Special strings of the vocabulary become
+    their own ids where they stand in a text.
     """
     with open(vocabulary_file, encoding="utf-8") as f:
         vocabulary = f.read()
-    return (docs.select("doc_id", encode(F.col("text"), vocabulary).alias("ids"))
-            .withColumn("decoded", decode(F.col("ids"), vocabulary)))
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(vocabulary)
+        for batch in batches:
+            for part in (batch.slice(i, TEXTS_AT_ONCE) for i in range(0, len(batch), TEXTS_AT_ONCE)):
+                ids = encoder.encode([text.as_py() or "" for text in part.column("text")])
+                decoded = [encoder.library.decode(row, skip_special_tokens=False) for row in ids]
+                yield pa.record_batch({"doc_id": part.column("doc_id"), "ids": pa.array(ids, pa.list_(pa.int32())),
+                                       "decoded": pa.array(decoded, pa.string())})
+
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(encoded, f"doc_id {doc_id}, ids array<int>, decoded string")
