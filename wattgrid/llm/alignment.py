@@ -30,7 +30,6 @@ SPACE = "▁"
 # at once.
 REMEMBERED_CHARS = 3_000_000
 CHARS_AT_ONCE = 200_000
-ROWS_AT_ONCE = 500  # whose links are looked up at once
 ID_BITS = 20  # of a token's id within a pair
 # A pair of tokens that holds more than this share of all links goes to every executor; there
 # can't be more of them than its inverse.
@@ -205,45 +204,27 @@ def weigh_links(aligned: DataFrame) -> DataFrame:
     counts of a row's links; ``n_best`` are its links whose count is the highest that their first
     id has with any other.  Rows without links have zeros.
     """
-    rows = stored(aligned.withColumn("_row", F.monotonically_increasing_id()), "aligned_tokens")
+    zero = F.lit(0).cast("bigint")
+    n_links = F.coalesce(F.aggregate("links.times", zero, lambda total, n: total + n), zero)
+    rows = stored(aligned.withColumns({"_row": F.monotonically_increasing_id(), "n_links": n_links}), "aligned_tokens")
     counts = stored(rows.select(F.explode("links.pair").alias("pair")).groupBy("pair").count(), "linked_pairs")
     # One row for each id of the first vocabulary.
     highest = counts.groupBy(F.shiftright("pair", ID_BITS).alias("a")).agg(F.max("count").alias("highest"))
     judged = (counts.join(F.broadcast(highest), F.shiftright("pair", ID_BITS) == F.col("a"))
               .select("pair", "count", (F.col("count") == F.col("highest")).alias("best")))
     least = (counts.agg(F.sum("count")).first()[0] or 0) * COMMON
-    common = judged.filter(F.col("count") > least).orderBy("pair").toPandas()
-    pairs, seen, best = common["pair"].to_numpy(), common["count"].to_numpy(), common["best"].to_numpy(bool)
-
-    @F.arrow_udf("struct<count_sum: bigint, n_best: bigint, others: array<struct<pair: bigint, times: bigint>>>")
-    def look_up(links: pa.Array) -> pa.Array:
-        return pa.concat_arrays([look_up_some(links.slice(i, ROWS_AT_ONCE)) for i in range(0, len(links), ROWS_AT_ONCE)])
-
-    def look_up_some(links: pa.ListArray) -> pa.StructArray:
-        flat, offsets = links.flatten(), links.offsets.to_numpy() - links.offsets[0].as_py()
-        pair, times = (flat.field(i).to_numpy() for i in (0, 1))
-        row = np.repeat(np.arange(len(links)), np.diff(offsets))
-        at = np.searchsorted(pairs, pair)
-        hit = np.append(pairs, -1)[at] == pair
-        total, top = np.zeros(len(links), np.int64), np.zeros(len(links), np.int64)
-        np.add.at(total, row[hit], times[hit] * seen[at[hit]])
-        np.add.at(top, row[hit], times[hit] * best[at[hit]])
-        rest = np.concatenate([[0], np.cumsum(np.bincount(row[~hit], minlength=len(links)))])
-        return pa.StructArray.from_arrays(
-            [pa.array(total), pa.array(top),
-             pa.ListArray.from_arrays(pa.array(rest, pa.int32()), flat.filter(pa.array(~hit)))],
-            names=["count_sum", "n_best", "others"])
-
-    looked_up = rows.select("_row", look_up("links").alias("c")).select("_row", "c.*")
-    rare = (looked_up.select("_row", F.inline("others"))
-            .join(judged.filter(F.col("count") <= least), "pair")
-            .select("_row", (F.col("times") * F.col("count")).alias("count_sum"),
-                    F.when(F.col("best"), F.col("times")).otherwise(0).alias("n_best")))
-    sums = (looked_up.select("_row", "count_sum", "n_best").unionByName(rare)
+    common, rare = judged.filter(F.col("count") > least), judged.filter(F.col("count") <= least)
+    links = rows.select("_row", F.inline("links"))
+
+    def summed(counted: DataFrame) -> DataFrame:
+        best = F.when(F.col("best"), F.col("times")).otherwise(0)
+        return counted.groupBy("_row").agg(F.sum(F.col("times") * F.col("count")).alias("count_sum"), F.sum(best).alias("n_best"))
+
+    # Most links hold a common pair, and need no shuffle.
+    others = links.join(F.broadcast(common.select("pair")), "pair", "left_anti")
+    sums = (summed(links.join(F.broadcast(common), "pair")).unionByName(summed(others.join(rare, "pair")))
             .groupBy("_row").agg(F.sum("count_sum").alias("count_sum"), F.sum("n_best").alias("n_best")))
-    n_links = F.aggregate("links.times", F.lit(0).cast("bigint"), lambda total, n: total + n)
-    return (rows.withColumn("n_links", F.coalesce(n_links, F.lit(0).cast("bigint"))).drop("links")
-            .join(sums, "_row").drop("_row"))
+    return rows.drop("links").join(sums, "_row", "left").drop("_row").fillna(0, ["count_sum", "n_best"])
 
 
 def align_documents(docs: DataFrame, byte_vocabulary_file: str, piece_model_file: str) -> DataFrame:
