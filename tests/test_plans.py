@@ -15,7 +15,7 @@ LAZY_JOBS = [
     series.collect_slots, series.reconcile_slots, series.reconciliation_table,
     series.source_mix_by_month, series.count_repeated_times, series.conflicting_times,
     series.complete_hourly_grid, series.impute_series, series.imputation_table,
-    series.meter_quality_report,
+    series.meter_quality_report, series.monthly_surplus_energy,
     cohort.standardize_contracts, cohort.cohort_table, cohort.coverage_histogram,
     cohort.coverage_survival, cohort.duplicate_profiles, cohort.rows_of_duplicate_profiles,
     cohort.one_contract_per_meter, cohort.cohort_meters, cohort.preview_contracts,
@@ -32,7 +32,7 @@ LAZY_JOBS = [
     analytics.tariff_consumption_summary, analytics.power_utilisation, analytics.base_load,
     analytics.peak_hour_per_day, analytics.top_consumers_per_postal_code,
     analytics.readings_outside_contract, analytics.rolling_7day_consumption,
-    analytics.forecast_next_day_load, analytics.tariff_change_impact,
+    analytics.forecast_next_day_load, analytics.load_forecast_backtest, analytics.tariff_change_impact,
     delivery.file_arrival_monitor, delivery.delivery_delays,
     delivery.approx_delivery_delay_quantiles, delivery.redelivery_changes,
 ]

@@ -9,10 +9,12 @@ steps are aggregates and equi-joins on the meter id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SAME_WEEKDAY_WEEKS = 4
+TEST_DAYS = 28
+TRAINING_DAYS = 56  # before a day, whose errors choose its forecast
 
 
 def forecast_next_day(readings: DataFrame) -> DataFrame:
@@ -53,3 +55,47 @@ def forecast_next_day(readings: DataFrame) -> DataFrame:
     return out.select("id", "target_date", F.col("hour").cast("int").alias("hour"),
                       ts.alias("forecast_ts"), forecast.alias("forecast_kwh"), basis.alias("basis"),
                       n_obs.cast("long").alias("n_obs"))
+
+
+def forecast_backtest(readings: DataFrame) -> DataFrame:
+    """How a trained day-ahead forecast and last week's load compare with each household's load.
+
+    The model learns for each household which of several averages of earlier days suits it:
+    a day is forecast by the one with the least absolute error over the days before.  Nothing
+    from the day itself or later is used.  ``readings`` are observed (id, timestamp, kWh); an
+    hour with different values counts as missing.  Tested are the hours with a value a week
+    earlier of each household's last 28 days with all 24 hours.
+
+    Output: id, hours, kwh, naive_mae, model_mae.
+    """
+    on_the_hour = F.col("timestamp") == F.date_trunc("hour", "timestamp").cast("timestamp_ntz")
+    hours = (readings.filter(F.col("kWh").isNotNull() & on_the_hour).groupBy("id", "timestamp")
+             .agg(F.min("kWh").alias("x"), F.max("kWh").alias("_max")).filter(F.col("x") == F.col("_max"))
+             .select("id", F.unix_date(F.col("timestamp").cast("date")).alias("day"), F.hour("timestamp").alias("hour"), "x"))
+    same_hour = Window.partitionBy("id", "hour").orderBy("day")
+
+    def mean_of(first: int, last: int) -> Column:
+        return F.avg("x").over(same_hour.rangeBetween(-first, -last))
+
+    weeks = [mean_of(7 * k, 7 * k) for k in range(1, SAME_WEEKDAY_WEEKS + 1)]
+    present = F.filter(F.array(*weeks), lambda v: v.isNotNull())
+    same_weekday = F.aggregate(present, F.lit(0.0), lambda total, v: total + v) / F.nullif(F.size(present), F.lit(0))
+    week, month = mean_of(7, 1), mean_of(28, 1)
+    # Last week's load comes first: it is the one to beat, and the choice on a first day.
+    forecasts = [weeks[0], same_weekday, week, month, (same_weekday + week) / 2, (same_weekday + month) / 2]
+    forecast = hours.select("id", "day", "x", *[f.alias(f"_f{i}") for i, f in enumerate(forecasts)])
+    tested = F.col("_f0").isNotNull()
+    days = forecast.groupBy("id", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(tested).alias("hours"), F.sum(F.when(tested, F.col("x"))).alias("kwh"),
+        *[F.sum(F.when(tested, F.abs(F.col("x") - F.col(f"_f{i}")))).alias(f"_e{i}") for i in range(len(forecasts))])
+
+    before = Window.partitionBy("id").orderBy("day").rangeBetween(-TRAINING_DAYS, -1)
+    errors = [F.coalesce(F.sum(f"_e{i}").over(before), F.lit(0.0)) for i in range(len(forecasts))]
+    best = F.array_min(F.array(*[F.struct(e.alias("error"), F.lit(i).alias("i")) for i, e in enumerate(errors)]))["i"]
+    full = F.col("n") == 24
+    from_last = F.count_if(full).over(Window.partitionBy("id").orderBy(F.col("day").desc()))
+    judged = days.select("id", "hours", "kwh", "_e0", F.get(F.array(*[f"_e{i}" for i in range(len(forecasts))]), best).alias("_e"),
+                         full.alias("full"), from_last.alias("from_last"))
+    return (judged.filter(F.col("full") & (F.col("from_last") <= TEST_DAYS) & (F.col("hours") > 0)).groupBy("id")
+            .agg(F.sum("hours").alias("hours"), F.sum("kwh").alias("kwh"),
+                 (F.sum("_e0") / F.sum("hours")).alias("naive_mae"), (F.sum("_e") / F.sum("hours")).alias("model_mae")))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattgrid.functions.times import month_start
+from wattgrid.operators.layouts import LAYOUTS
 from wattgrid.schemas import RULES
 
 SLOT_KEY = ["id", "dt", "fl"]
@@ -173,3 +174,30 @@ def monthly_restatements(entries: DataFrame, files: DataFrame) -> DataFrame:
     return known.groupBy("r.id", "r.month", "known_month", "files").agg(
         F.coalesce(F.sum("kwh"), F.lit(0.0)).alias("kwh"), F.coalesce(F.sum("slots"), F.lit(0)).alias("slots")
     ).select("id", "month", "known_month", "files", "kwh", "slots")
+
+
+def monthly_surplus(slots: DataFrame) -> DataFrame:
+    """Energy taken from and fed into the grid per meter and month.
+
+    The rules of :func:`decide_slots` choose a slot's exported value too, with the energy fed
+    into the grid in place of the energy drawn.  The entries hold that energy as written, so it
+    is brought to kWh first.  Both directions of a slot are decided in one pass and one shuffle.
+    """
+    in_wh = [name for name, layout in LAYOUTS.items() if layout.in_unit_per_kwh == 1000]
+    exported = F.transform("entries", lambda e: F.struct(
+        e["type"].alias("type"),
+        F.when(e["type"].isin(in_wh), e["energy_out"] / 1000).otherwise(e["energy_out"]).alias("energy_in"),
+        e["dcm"].alias("dcm")))
+    imported = F.transform("entries", lambda e: F.struct(
+        e["type"].alias("type"), e["energy_in"].alias("energy_in"), e["dcm"].alias("dcm")))
+    directions = F.array(F.struct(F.lit(False).alias("out"), imported.alias("entries")),
+                         F.struct(F.lit(True).alias("out"), exported.alias("entries")))
+    decided = decide_slots(slots.select(*SLOT_KEY, "n", F.inline(directions)), [*SLOT_KEY, "out"])
+    kept = F.when(~F.col("rule").isin("skipped", "error"), F.col("kWh"))
+
+    def total(chosen: Column) -> Column:
+        return F.coalesce(F.sum(F.when(chosen, kept)), F.lit(0.0))
+
+    return decided.groupBy("id", month_start(F.col("dt")).alias("month")).agg(
+        total(~F.col("out")).alias("imported_kwh"), total(F.col("out")).alias("exported_kwh"),
+        F.count_if(F.col("out") & (kept > 0)).alias("export_hours"))

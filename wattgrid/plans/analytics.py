@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattgrid.operators import cohort as cohort_ops
 from wattgrid.operators import readings as ops
 from wattgrid.operators.clustering import kmeans_profiles
-from wattgrid.operators.forecast import forecast_next_day
+from wattgrid.operators.forecast import forecast_backtest, forecast_next_day
 from wattgrid.operators.topk import top_k_per_group
 from wattgrid.plans.cohort import cohort_table
 from wattgrid.plans.inputs import meter_metadata
@@ -167,6 +167,15 @@ def forecast_next_day_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast_next_day(distinct)
 
 
+def load_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether a trained day-ahead forecast of each cohort household beats repeating last week
+    (see :func:`wattgrid.operators.forecast.forecast_backtest`).  Imputed hours copy other
+    weeks, even later ones, and are left out."""
+    observed = archive_readings(spark, tables_dir).filter(F.col("imp") == 0)
+    meters = cohort_ops.cohort_meters(cohort_table(spark, tables_dir))
+    return forecast_backtest(ops.cohort_archive_rows(observed, meters))
+
+
 def tariff_change_impact(spark: SparkSession, tables_dir: str, window_days: int = 30) -> DataFrame:
     """Daily consumption before and after each change of tariff or contracted power.
 

@@ -7,8 +7,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattgrid.operators import impute, ingest, reconcile
+from wattgrid.operators import erasure, impute, ingest, reconcile, resend
 from wattgrid.plans.inputs import exchange_files, exchange_lines, output_dir, write_parquet
+from wattgrid.session import table_path
 from wattgrid.sources.exchange_files import read_exchange_files
 
 
@@ -273,3 +274,35 @@ def record_type_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.groupBy("type_a", "type_b").agg(
         F.count(F.lit(1)).alias("slots"), F.count_if(differs == 0).alias("equal_slots"),
         F.avg("a").alias("mean_a"), F.avg("b").alias("mean_b"), F.avg(differs).alias("mean_abs_diff"))
+
+
+def monthly_surplus_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Energy that each meter took from and fed into the grid per month, to pay for surplus."""
+    return reconcile.monthly_surplus(collect_slots(spark, tables_dir))
+
+
+def resend_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hours that each distributor should send again, and why they had to be imputed.
+
+    Stores the parsed lines and the decided slots below ``out_dir``; the series, the reasons
+    and the senders all come from these.
+    """
+    out = output_dir(spark, "resend_requests", out_dir)
+    entries = parse_exchange_entries(spark, tables_dir, out)
+    decided = write_parquet(reconcile.decide_slots(reconcile.collect_slots(ingest.dedupe_entries(entries))), f"{out}/slots")
+    imputed = impute.impute_series(reconcile.reconcile_slots(decided))
+    return resend.resend_requests(imputed, decided, resend.main_senders(entries, exchange_files(spark, tables_dir)))
+
+
+def erase_inactive_supply_points(spark: SparkSession, tables_dir: str, before: _dt.date = _dt.date(2022, 1, 1),
+                                 out_dir: str | None = None) -> DataFrame:
+    """Erase every delivered line of supply points without an entry since ``before``.
+
+    Writes the remaining lines of all files as the table ``exchange_lines`` below ``out_dir``,
+    and returns how many lines each file lost and kept.  The input stays as it is; the erased
+    codes are written nowhere.
+    """
+    lines = exchange_lines(spark, tables_dir)
+    inactive = erasure.inactive_ids(entries_table(spark, tables_dir), before)
+    path = table_path(output_dir(spark, "erased_lines", out_dir), "exchange_lines")
+    return erasure.erased_per_file(lines, write_parquet(erasure.without_lines_of(lines, inactive), path))
