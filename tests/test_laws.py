@@ -7,9 +7,11 @@ import random
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import normalized
+from wattgrid.operators import cohort as cohort_ops
 from wattgrid.operators.clustering import kmeans_profiles
 from wattgrid.operators.forecast import forecast_next_day
 from wattgrid.plans import cohort, delivery, exports, readings, series
@@ -256,3 +258,22 @@ def test_forecast_recovers_a_held_out_weekly_day(spark):
         kwh, target = got[hour]
         assert target == held_out_day
         assert math.isclose(kwh, value(dt.datetime.combine(held_out_day, dt.time(hour))), rel_tol=1e-12)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_attrition_counts_the_rows_of_each_step(spark, data_root, scale):
+    tables = f"{data_root}/{scale}"
+    contracts = cohort.standardize_contracts(spark, tables)
+    households, selected = cohort_ops.household_contracts(contracts), cohort.cohort_table(spark, tables)
+    read = selected.join(readings.cohort_readings(spark, tables), "id", "left_semi")
+    steps = [contracts, contracts.filter("end_date between '2021-06-01' and '3020-03-01'"), households,
+             households.filter("days_from_ref_to_end >= 365"), selected, read,
+             read.join(readings.meters_with_zero_runs(spark, tables), "id", "left_anti")]
+    got = cohort.cohort_attrition(spark, tables).orderBy("step").collect()
+    assert [(r.rows, r.meters) for r in got] == [(s.count(), s.select("id").distinct().count()) for s in steps]
+
+
+def test_attrition_of_empty_tables_has_every_step(spark, data_root, scratch_dir):
+    for name in ("archive_rows", "meter_metadata"):
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").limit(0).write.parquet(f"{scratch_dir}/{name}.parquet")
+    assert [tuple(r)[2:] for r in cohort.cohort_attrition(spark, scratch_dir).collect()] == [(0, 0)] * 7

@@ -87,3 +87,10 @@ def test_imputation_uses_one_hour_of_week_exchange(spark, data_root):
     windows_exchange = [line for line in text.splitlines()
                         if "Exchange hashpartitioning(id" in line and "_how" in line]
     assert len(windows_exchange) == 1
+
+
+@pytest.mark.parametrize("job", [cohort.cohort_attrition, analytics.forecast_next_day_load, analytics.load_forecast_backtest],
+                         ids=lambda j: j.__name__)
+def test_readings_are_scanned_twice_at_most(spark, data_root, job):
+    plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= sum("Relation [member" in line for line in plan.splitlines()) <= 2

@@ -25,24 +25,23 @@ def forecast_next_day(readings: DataFrame) -> DataFrame:
     hourly = (readings.groupBy("id", F.col("timestamp").cast("date").alias("date"),
                                F.hour("timestamp").alias("hour"))
               .agg(F.avg("kWh").alias("kwh")))
-    last_full = (hourly.groupBy("id", "date").agg(F.count(F.lit(1)).alias("_h"))
-                 .filter(F.col("_h") == 24).groupBy("id")
-                 .agg(F.date_add(F.max("date"), 1).alias("target_date")))
-    h = hourly.join(last_full, "id")
+    # A day has at most 24 hours, so days travel whole and the readings are read once.
+    days = hourly.groupBy("id", "date").agg(F.collect_list(F.struct("hour", "kwh")).alias("hours"))
+    last_full = F.max(F.when(F.size("hours") == 24, F.col("date"))).over(Window.partitionBy("id"))
+    h = (days.withColumn("target_date", F.date_add(last_full, 1)).filter(F.col("target_date").isNotNull())
+         .select("id", "date", "target_date", F.inline("hours")))
     lag_days = F.datediff(F.col("target_date"), F.col("date"))
     same_weekday = (lag_days % 7 == 0) & (lag_days >= 7) & (lag_days <= 7 * SAME_WEEKDAY_WEEKS)
     last_week = (lag_days >= 1) & (lag_days <= 7)
     past = lag_days >= 1
-    per_hour = (h.groupBy("id", "target_date", "hour")
-                .agg(F.avg(F.when(same_weekday, F.col("kwh"))).alias("_sw"),
-                     F.count(F.when(same_weekday, 1)).alias("_nsw"),
-                     F.avg(F.when(last_week, F.col("kwh"))).alias("_lw"),
-                     F.count(F.when(last_week, 1)).alias("_nlw"),
-                     F.avg(F.when(past, F.col("kwh"))).alias("_all"),
-                     F.count(F.when(past, 1)).alias("_nall")))
-    grid = last_full.select("id", "target_date",
-                            F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
-    out = grid.join(per_hour, ["id", "target_date", "hour"], "left")
+    # The last full day has every hour, so every hour of the target day has a forecast.
+    out = (h.groupBy("id", "target_date", "hour")
+           .agg(F.avg(F.when(same_weekday, F.col("kwh"))).alias("_sw"),
+                F.count(F.when(same_weekday, 1)).alias("_nsw"),
+                F.avg(F.when(last_week, F.col("kwh"))).alias("_lw"),
+                F.count(F.when(last_week, 1)).alias("_nlw"),
+                F.avg(F.when(past, F.col("kwh"))).alias("_all"),
+                F.count(F.when(past, 1)).alias("_nall")))
     forecast = F.coalesce(F.col("_sw"), F.col("_lw"), F.col("_all"))
     basis = (F.when(F.col("_sw").isNotNull(), F.lit("same_weekday"))
              .when(F.col("_lw").isNotNull(), F.lit("last_week"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,19 +85,24 @@ def cohort_attrition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contract rows and meters left after each selection step, from raw metadata to the
     feature households."""
     contracts = standardize_contracts(spark, tables_dir)
-    active = contracts.filter(F.col("end_date").between(F.lit(ops.CUTOFF), F.lit(ops.MAX_END)))
-    households = ops.household_contracts(contracts)
-    one_year = households.filter(F.col("days_from_ref_to_end") >= ops.MIN_COVERAGE_DAYS)
-    cohort = ops.select_cohort(contracts)
+    household = ops.household_filter()
+    passed = {"standardized": F.lit(True), "active": F.col("end_date").between(F.lit(ops.CUTOFF), F.lit(ops.MAX_END)),
+              "household": household, "one_year": household & (ops.coverage_days() >= ops.MIN_COVERAGE_DAYS)}
+    profiles = contracts.groupBy(*ops.PROFILE_KEY).agg(*[F.count_if(c).alias(name) for name, c in passed.items()])
+    # The cohort keeps one row of each profile with a year of coverage.
+    profiles = profiles.withColumn("profile", (F.col("one_year") > 0).cast("long"))
+    meters = profiles.groupBy("id").agg(*[F.sum(name).alias(name) for name in [*passed, "profile"]])
+
     readings = reading_ops.gather_cohort_readings(
-        reading_ops.load_meter_archive(archive_rows(spark, tables_dir)), ops.cohort_meters(cohort))
+        reading_ops.load_meter_archive(archive_rows(spark, tables_dir)), meters.filter(F.col("profile") > 0).select("id"))
     daily = reading_ops.daily_totals(readings)
-    with_readings = cohort.join(daily.select("id").distinct(), "id", "left_semi")
-    flagged = reading_ops.meters_with_zero_runs(reading_ops.zero_day_runs(daily))
-    steps = {"standardized": contracts, "active": active, "household": households, "one_year": one_year,
-             "profile": cohort, "with_readings": with_readings,
-             "features": with_readings.join(flagged, "id", "left_anti")}
-    left = [rows.agg(F.lit(i).alias("step"), F.lit(name).alias("name"), F.count(F.lit(1)).alias("rows"),
-                     F.count_distinct("id").alias("meters"))
-            for i, (name, rows) in enumerate(steps.items(), start=1)]
-    return reduce(DataFrame.unionAll, left)
+    flagged = reading_ops.meters_with_zero_runs(reading_ops.zero_day_runs(daily)).select("id", F.lit(True).alias("_flagged"))
+    read = daily.select("id").distinct().join(flagged, "id", "left").select("id", F.lit(True).alias("_read"), "_flagged")
+    meters = meters.join(read, "id", "left").withColumns({
+        "with_readings": F.when(F.col("_read"), F.col("profile")),
+        "features": F.when(F.col("_read") & F.col("_flagged").isNull(), F.col("profile"))})
+
+    steps = [F.struct(F.lit(i).alias("step"), F.lit(name).alias("name"),
+                      F.coalesce(F.sum(name), F.lit(0).cast("bigint")).alias("rows"), F.count_if(F.col(name) > 0).alias("meters"))
+             for i, name in enumerate([*passed, "profile", "with_readings", "features"], start=1)]
+    return meters.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
