@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     # Shuffle partitions are coalesced towards this size after each stage.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
+    # Python workers talk to Spark through files of their machine and not through ports.
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 

@@ -4,56 +4,42 @@ Files are read whole (``wholetext``) so every line keeps its 1-based line number
 file source's checkpoint records which files each micro-batch took, so a stop and
 restart resumes where it left off and a path already seen is never read again.
 
-Every micro-batch is handled by :class:`InboxProcessor` in ``foreachBatch``.  Each
-table it maintains is written under a ``batch=<id>`` folder with overwrite, so a
-micro-batch that is replayed after a failure rewrites its own output instead of
-adding to it (exactly-once results on a plain Parquet store):
-
-* ``entries`` / ``quarantine`` - parsed and rejected lines of the batch's files;
-* ``slots`` - new states of every slot touched by the batch.  A state holds the slot's
-  distinct reports, so a batch merges its own entries into the states and never reads
-  earlier entries (a slot that no longer yields a value gets a delete marker);
-* ``series`` - the imputed series of every meter touched by the batch, recomputed
-  from its current slots, plus a ``series_versions`` row per touched meter;
-* ``daily`` - new totals of every (meter, day) touched by the batch.
-
-Readers take, per key, the state of the latest batch (merge on read).  Slot states are
-stored by month, so a batch reads only the months it touches; only the series, which
-fill gaps from a meter's other weeks, need all of its months.  Every ``snapshot_every``
-batches the current slot states are written to ``slots_base/upto=<batch>``; later
-batches read that snapshot plus newer logs only (older logs stay in place and are
-skipped by partition pruning).
+Two kinds of streams read an inbox:
+
+* :func:`start_ingest` appends the classified lines to a table with Spark's own file sink,
+  which takes the rows of every micro-batch exactly once;
+* :func:`start_refresh` keeps the distinct reports of each meter and day in the keyed state
+  of the query.  A late or corrected file thus meets only the days that it reports, and a
+  report sent again changes nothing.  Reconciled slots are read from that state
+  (:func:`current_slots`); a slot that no longer yields a value is not among them.
+
+A refresh can also store results that follow from the slots: the totals of each changed day,
+or the imputed series of each changed meter.  A micro-batch writes them to a folder of its
+own, which a replay after a failure writes anew, and readers take the newest of each key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from wattgrid.operators import impute, ingest, reconcile
 from wattgrid.schemas import EXCHANGE_LINES
 from wattgrid.sources.exchange_files import lines_of_files
 
-SLOT_KEY = ["id", "dt", "fl"]
 # Files are read however old they are: re-deliveries keep their dates for months.
 ANY_AGE = "36500d"
-
-
-def month_of(time) -> "F.Column":
-    return (F.year(time) * 100 + F.month(time)).cast("int")
-
-
-def slot_states(entries: DataFrame) -> DataFrame:
-    """Slots decided from all their entries, with the distinct reports they rest on."""
-    distinct = ingest.dedupe_entries(entries)
-    reports = distinct.groupBy(*SLOT_KEY).agg(F.collect_list(F.struct(
-        F.col("first_file").alias("file_name"), F.col("first_line").alias("line_no"),
-        "type", "energy_in", "energy_out", "dcm")).alias("reports"))
-    decided = reconcile.decide_slots(reconcile.collect_slots(distinct)).join(reports, SLOT_KEY)
-    kept = ~F.col("rule").isin("skipped", "error")
-    return decided.select(*SLOT_KEY, F.when(kept, F.col("kWh")).alias("kWh"),
-                          F.when(kept, F.col("rule")).alias("rule"), (~kept).alias("deleted"), "reports")
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A report as the state keeps it: its hour as text, and where it was first read.
+REPORT = ("hour string, fl int, type string, energy_in double, energy_out double, dcm double, "
+          "file_name string, line_no int")
+DAY_REPORT = Row("id", "day", *(field.split()[0] for field in REPORT.split(", ")))
+DAILY = "id string, date date, kwh double, slots long, batch int"
+SERIES = "id string, dt timestamp_ntz, fl int, kWh double, imp int, batch int"
 
 
 def read_inbox_lines(spark: SparkSession, inbox: str,
@@ -65,151 +51,150 @@ def read_inbox_lines(spark: SparkSession, inbox: str,
     return lines_of_files(reader.load(inbox).select(F.col("_metadata.file_name").alias("file_name"), "value"))
 
 
-def _latest(df: DataFrame, key: list[str]) -> DataFrame:
-    w = Window.partitionBy(*key).orderBy(F.col("batch").desc())
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-
-
-class InboxProcessor:
-    """foreachBatch handler keeping the entry, slot, series and daily tables current."""
-
-    def __init__(self, out_dir: str, slots: bool = True, series: bool = True,
-                 daily: bool = True, snapshot_every: int = 20):
-        self.out = out_dir.rstrip("/")
-        self.slots = slots or series or daily
-        self.series = series
-        self.daily = daily
-        self.snapshot_every = snapshot_every
-        self._schemas: dict | None = None
-
-    def _read(self, spark: SparkSession, table: str, path: str | None = None) -> DataFrame:
-        """A stored table, also where no batch has given it any row yet."""
-        if self._schemas is None:
-            classified = ingest.classify_lines(spark.createDataFrame([], EXCHANGE_LINES))
-            entries = classified.select(*ingest.ENTRY_OUTPUT)
-            states = slot_states(entries)
-            resolved = states.select(*SLOT_KEY, "kWh", "rule")
-            self._schemas = {
-                "entries": entries, "quarantine": classified.select("file_name", "line_no", "line", "reason"),
-                "slots": states.withColumn("month", F.lit(0)), "series": impute.impute_series(resolved),
-                "series_versions": entries.select("id"), "daily": _daily(resolved)}
-            self._schemas = {name: df.withColumn("batch", F.lit(0)).schema for name, df in self._schemas.items()}
-        return spark.read.schema(self._schemas[table]).parquet(path or f"{self.out}/{table}")
-
-    # -- slot state history ------------------------------------------------------------
-    def _latest_snapshot(self, upto: int) -> int | None:
-        """Newest complete slot snapshot taken at or before batch ``upto``."""
-        import pyarrow.fs as pafs
-        base = self.out if "://" in self.out or self.out.startswith("file:") else f"file://{self.out}"
-        fs, root = pafs.FileSystem.from_uri(f"{base}/slots_base")
-        found = []
-        for info in fs.get_file_info(pafs.FileSelector(root, allow_not_found=True)):
-            name = info.base_name
-            if info.type == pafs.FileType.Directory and name.startswith("upto="):
-                batch = int(name.split("=", 1)[1])
-                done = fs.get_file_info(f"{root}/{name}/_SUCCESS").type == pafs.FileType.File
-                if done and batch <= upto:
-                    found.append(batch)
-        return max(found) if found else None
-
-    def _slot_states(self, spark: SparkSession, upto: int, months: list[int] | None) -> DataFrame:
-        """Latest state per slot as of batch ``upto``: the newest snapshot plus the
-        logged states of later batches only."""
-        snap = self._latest_snapshot(upto)
-        logs = self._read(spark, "slots").filter(F.col("batch") <= upto)
-        if snap is not None:
-            logs = logs.filter(F.col("batch") > snap)
-            base = self._read(spark, "slots", f"{self.out}/slots_base/upto={snap}")
-            logs = base.withColumn("batch", F.lit(snap)).unionByName(logs)
-        if months is not None:
-            logs = logs.filter(F.col("month").isin(months))
-        return _latest(logs, SLOT_KEY)
-
-    # -- readers -------------------------------------------------------------------
-    def entries(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, "entries")
-
-    def quarantine(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, "quarantine")
-
-    def current_slots(self, spark: SparkSession) -> DataFrame:
-        last = self._read(spark, "slots").agg(F.max("batch")).first()[0]
-        states = self._slot_states(spark, -1 if last is None else last, None)
-        return states.filter(~F.col("deleted")).select(*SLOT_KEY, "kWh", "rule")
-
-    def current_series(self, spark: SparkSession) -> DataFrame:
-        latest = self._read(spark, "series_versions").groupBy("id").agg(F.max("batch").alias("batch"))
-        rows = self._read(spark, "series")
-        return rows.join(latest, ["id", "batch"]).select("id", "dt", "fl", "kWh", "imp")
-
-    def current_daily(self, spark: SparkSession) -> DataFrame:
-        states = _latest(self._read(spark, "daily"), ["id", "date"])
-        return states.filter(F.col("slots") > 0).select("id", "date", "kwh", "slots")
-
-    # -- the batch handler -----------------------------------------------------------
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        classified = ingest.classify_lines(batch)
-        part = f"batch={batch_id}"
-        (classified.filter(F.col("reason").isNull()).select(*ingest.ENTRY_OUTPUT)
-         .write.mode("overwrite").parquet(f"{self.out}/entries/{part}"))
-        (classified.filter(F.col("reason").isNotNull())
-         .select("file_name", "line_no", "line", "reason")
-         .write.mode("overwrite").parquet(f"{self.out}/quarantine/{part}"))
-        if not self.slots:
-            return
-        new = self._read(spark, "entries", f"{self.out}/entries/{part}").select(*ingest.ENTRY_OUTPUT)
-        months = [r[0] for r in new.select(month_of("dt")).distinct().collect()]  # bounded by the calendar
-        if batch_id > 0:
-            known = (self._slot_states(spark, batch_id - 1, months)
-                     .join(new.select(*SLOT_KEY).distinct(), SLOT_KEY, "left_semi")
-                     .select(*SLOT_KEY, F.inline("reports")))
-            new = new.unionByName(known)
-        self._write_by_month(slot_states(new).withColumn("month", month_of("dt")), f"{self.out}/slots/{part}")
-        touched = self._read(spark, "slots", f"{self.out}/slots/{part}").select(*SLOT_KEY)
-        if self.series:
-            meters = touched.select("id").distinct()
-            current = self._slot_states(spark, batch_id, None).filter(~F.col("deleted"))
-            resolved = current.join(meters, "id", "left_semi").select(*SLOT_KEY, "kWh", "rule")
-            impute.impute_series(resolved).write.mode("overwrite").parquet(
-                f"{self.out}/series/{part}")
-            meters.write.mode("overwrite").parquet(f"{self.out}/series_versions/{part}")
-        if self.daily:
-            days = touched.select("id", F.col("dt").cast("date").alias("date")).distinct()
-            current = self._slot_states(spark, batch_id, months).filter(~F.col("deleted"))
-            # Days whose slots all disappeared get a zero-slot state, which hides them.
-            states = (days.join(_daily(current), ["id", "date"], "left")
-                      .select("id", "date", F.coalesce(F.col("kwh"), F.lit(0.0)).alias("kwh"),
-                              F.coalesce(F.col("slots"), F.lit(0)).cast("long").alias("slots")))
-            states.write.mode("overwrite").parquet(f"{self.out}/daily/{part}")
-        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
-            # Current states of every slot, so later batches stop reading older logs.
-            self._write_by_month(self._slot_states(spark, batch_id, None).drop("batch"),
-                                 f"{self.out}/slots_base/upto={batch_id}")
-
-    @staticmethod
-    def _write_by_month(states: DataFrame, path: str) -> None:
-        """A few files for each month, whatever the number of tasks."""
-        (states.repartition("month", F.pmod(F.xxhash64("id"), F.lit(4)))
-         .write.mode("overwrite").partitionBy("month").parquet(path))
-
-
-def _daily(slots: DataFrame) -> DataFrame:
+def start_ingest(spark: SparkSession, inbox: str, table: str, progress: str,
+                 files_per_batch: int | None = None) -> StreamingQuery:
+    """Append the lines of all landed files to ``table``, then stop.
+
+    ``progress`` is the folder from which a later call resumes.
+    """
+    lines = ingest.classify_lines(read_inbox_lines(spark, inbox, files_per_batch))
+    return (lines.writeStream.format("parquet").option("path", table)
+            .option("checkpointLocation", progress).trigger(availableNow=True).start())
+
+
+def _ingested(spark: SparkSession, table: str) -> DataFrame:
+    schema = ingest.classify_lines(spark.createDataFrame([], EXCHANGE_LINES)).schema
+    return spark.read.schema(schema).parquet(table)
+
+
+def ingested_entries(spark: SparkSession, table: str) -> DataFrame:
+    """The accepted lines that :func:`start_ingest` stored."""
+    return _ingested(spark, table).filter(F.col("reason").isNull()).select(*ingest.ENTRY_OUTPUT)
+
+
+def quarantined_lines(spark: SparkSession, table: str) -> DataFrame:
+    """The rejected lines that :func:`start_ingest` stored, each with its reason."""
+    return (_ingested(spark, table).filter(F.col("reason").isNotNull())
+            .select("file_name", "line_no", "line", "reason"))
+
+
+class ReportsOfDay(StatefulProcessor):
+    """Keeps the distinct reports of one meter and day, and returns them when new ones arrive."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.reports = handle.getListState("reports", REPORT)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+        first: dict[tuple, tuple] = {}
+        known = self.reports.get() if self.reports.exists() else ()
+        for part in (known, (row[2:] for row in rows)):
+            for *report, file_name, line_no in part:
+                place = (file_name, line_no)
+                first[tuple(report)] = min(first.get(tuple(report), place), place)
+        kept = [(*report, *place) for report, place in first.items()]
+        self.reports.put(kept)
+        for report in kept:
+            yield DAY_REPORT(*key, *report)
+
+    def close(self) -> None:
+        pass
+
+
+def _slots(reports: DataFrame) -> DataFrame:
+    """Reconciled slots of stored reports."""
+    entries = reports.withColumn("dt", F.col("hour").cast("timestamp_ntz")).select(*ingest.ENTRY_OUTPUT)
+    return reconcile.reconcile_slots(reconcile.decide_slots(reconcile.collect_slots(ingest.dedupe_entries(entries))))
+
+
+def _stored_reports(spark: SparkSession, progress: str, batch: int | None = None) -> DataFrame:
+    """All reports in the state of a refresh, as of a micro-batch or of the last one."""
+    reader = spark.read.format("statestore").option("stateVarName", "reports")
+    if batch is not None:
+        reader = reader.option("batchId", batch)
+    return reader.load(progress).select("key.*", "list_element.*")
+
+
+def current_slots(spark: SparkSession, progress: str) -> DataFrame:
+    """Reconciled slots of all files that a refresh with this ``progress`` has taken."""
+    return _slots(_stored_reports(spark, progress))
+
+
+def daily_totals(slots: DataFrame) -> DataFrame:
+    """Energy and number of slots of each meter and day."""
     return (slots.groupBy("id", F.col("dt").cast("date").alias("date"))
             .agg(F.coalesce(F.sum("kWh"), F.lit(0.0)).alias("kwh"), F.count(F.lit(1)).alias("slots")))
 
 
-def start_inbox_stream(spark: SparkSession, inbox: str, out_dir: str, checkpoint_dir: str,
-                       processor: InboxProcessor | None = None, files_per_batch: int | None = 1,
-                       available_now: bool = True) -> StreamingQuery:
-    """Start (or resume from ``checkpoint_dir``) the inbox stream.
-
-    ``files_per_batch=1`` applies files one at a time in landing order; with
-    ``available_now`` the query processes what has landed and stops, which is how a
-    scheduled job would run it.
+def _write_days(table: str) -> Callable[[DataFrame, int], None]:
+    def write(reports: DataFrame, batch: int) -> None:
+        reports = reports.persist()
+        days = reports.select("id", F.date_from_unix_date("day").alias("date")).distinct()
+        # A day that lost its slots gets a total of no slots, which replaces its earlier one.
+        (days.join(daily_totals(_slots(reports)), ["id", "date"], "left")
+         .write.mode("overwrite").parquet(f"{table}/batch={batch}"))
+        reports.unpersist()
+    return write
+
+
+def _write_series(table: str, progress: str) -> Callable[[DataFrame, int], None]:
+    def write(reports: DataFrame, batch: int) -> None:
+        reports = reports.persist()
+        meters = reports.select("id").distinct()
+        known = reports
+        if batch > 0:
+            # The other days of these meters, as the previous micro-batch left them.
+            before = _stored_reports(reports.sparkSession, progress, batch - 1)
+            known = reports.unionByName(before.join(meters, "id", "left_semi")
+                                        .join(reports.select("id", "day").distinct(), ["id", "day"], "left_anti"))
+        # A meter that lost its slots gets one row without a time, which replaces its series.
+        (meters.join(impute.impute_series(_slots(known)), "id", "left")
+         .write.mode("overwrite").parquet(f"{table}/batch={batch}"))
+        reports.unpersist()
+    return write
+
+
+def start_refresh(spark: SparkSession, inbox: str, progress: str, daily: str | None = None,
+                  series: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+    """Bring the slots up to date with all landed files, then stop.
+
+    ``progress`` holds the state, and a later call resumes from it.  With a path for ``daily``
+    or for ``series`` (one of them for each ``progress``), the totals of changed days or the
+    series of changed meters are stored there.  ``files_per_batch=1`` applies one file at a time.
     """
-    handler = processor or InboxProcessor(out_dir)
-    writer = (read_inbox_lines(spark, inbox, files_per_batch).writeStream
-              .foreachBatch(handler).option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    if daily and series:
+        raise ValueError("a refresh stores either daily totals or series")
+    entries = ingest.parse_exchange_entries(read_inbox_lines(spark, inbox, files_per_batch))
+    keyed = entries.select("id", F.unix_date(F.col("dt").cast("date")).alias("day"), F.col("dt").cast("string").alias("hour"),
+                           "fl", "type", "energy_in", "energy_out", "dcm", "file_name", "line_no")
+    reports = keyed.groupBy("id", "day").transformWithState(
+        ReportsOfDay(), f"id string, day int, {REPORT}", outputMode="Update", timeMode="None")
+    writer = (reports.writeStream.outputMode("update").option("checkpointLocation", progress)
+              .trigger(availableNow=True))
+    if daily or series:
+        writer = writer.foreachBatch(_write_days(daily) if daily else _write_series(series, progress))
+    else:
+        writer = writer.format("noop")
+    # Only this kind of state store can hold lists; the running query keeps the setting.
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(setting, before)
+
+
+def _newest(rows: DataFrame, key: list[str]) -> DataFrame:
+    return rows.join(rows.groupBy(*key).agg(F.max("batch").alias("batch")), [*key, "batch"])
+
+
+def current_daily(spark: SparkSession, table: str) -> DataFrame:
+    """The totals of each meter and day that has slots."""
+    rows = _newest(spark.read.schema(DAILY).parquet(table), ["id", "date"])
+    return rows.filter("slots > 0").select("id", "date", "kwh", "slots")
+
+
+def current_series(spark: SparkSession, table: str) -> DataFrame:
+    """The imputed series of each meter."""
+    rows = _newest(spark.read.schema(SERIES).parquet(table), ["id"])
+    return rows.filter("dt IS NOT NULL").select("id", "dt", "fl", "kWh", "imp")
