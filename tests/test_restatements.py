@@ -32,6 +32,13 @@ def test_restatements_repeat_the_reconciliation_of_the_files_known(spark, data_r
         assert got_rows == expected_rows
 
 
+def test_restatements_gather_each_slot_once(spark, data_root, capsys):
+    # Sorts that follow each other in one task each hold its whole share of the reports.
+    series.monthly_energy_restatements(spark, f"{data_root}/sf0.001").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("collect_list") > 0 and "SortAggregate" not in plan and "Window" not in plan
+
+
 def test_backtest(spark):
     # Made-up meter M1: the same hour in three weeks and another hour; M2 has one hour only.
     rows = [("M1", "2021-01-04 10:00:00", 1.0), ("M1", "2021-01-11 10:00:00", 4.0), ("M1", "2021-01-18 10:00:00", 3.0),

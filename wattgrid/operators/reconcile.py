@@ -8,7 +8,7 @@ per slot; nothing is keyed on the meter alone, so a hot meter spreads over its h
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattgrid.functions.times import month_start
@@ -151,18 +151,25 @@ def monthly_restatements(entries: DataFrame, files: DataFrame) -> DataFrame:
     """
     received = files.groupBy("file_name").agg(month_start(F.min("received_at")).alias("known_month"))
     dated = entries.join(received, "file_name")
-    # The earliest copy of an entry among the files of each month.
+    # All reports of a slot meet in one group, in arrival order.  Nothing is gathered before the
+    # shuffle: slots hardly repeat within one part of the input, which would only be sorted whole.
     reports = ["type", "energy_in", "energy_out", "dcm"]
-    place = F.struct(F.col("file_name").alias("file"), F.col("line_no").alias("line"))
-    copies = dated.groupBy(*SLOT_KEY, *reports, "known_month").agg(F.min(place).alias("first"))
-    months = F.collect_set("known_month").over(Window.partitionBy(*SLOT_KEY))
-    version = F.transform(F.filter("months", lambda m: m >= F.col("known_month")), lambda m: F.struct(
-        m.alias("since"), F.array_min(F.filter("months", lambda later: later > m)).alias("until")))
-    versions = copies.withColumn("months", months).select(*SLOT_KEY, *reports, "first", F.inline(version))
+    report = F.struct("file_name", "line_no", "known_month", *reports)
+    gathered = (dated.select(*SLOT_KEY, report.alias("report")).repartition(*SLOT_KEY)
+                .groupBy(*SLOT_KEY).agg(F.array_sort(F.collect_list("report")).alias("reports")))
+    months = F.array_distinct(F.transform("reports", lambda r: r["known_month"]))
+
+    def known_by(month: Column) -> Column:
+        """The distinct reports received up to a month, each at the place of its earliest copy."""
+        received = F.filter("reports", lambda r: r["known_month"] <= month)
+        return F.array_distinct(F.transform(received, lambda r: F.struct(*[r[c].alias(c) for c in reports])))
+
+    version = F.transform("months", lambda m: F.struct(
+        m.alias("since"), F.array_min(F.filter("months", lambda later: later > m)).alias("until"), known_by(m).alias("entries")))
     key = [*SLOT_KEY, "since", "until"]
-    distinct = (versions.groupBy(*key, *reports).agg(F.min("first").alias("first"))
-                .select(*key, *reports, F.col("first.file").alias("first_file"), F.col("first.line").alias("first_line")))
-    kept = decide_slots(collect_slots(distinct, key=key), key).filter(~F.col("rule").isin("skipped", "error"))
+    versions = (gathered.withColumn("months", months).select(*SLOT_KEY, F.inline(version))
+                .select(*key, F.size("entries").alias("n"), "entries"))
+    kept = decide_slots(versions, key).filter(~F.col("rule").isin("skipped", "error"))
     sums = (kept.groupBy("id", month_start(F.col("dt")).alias("month"), "since", "until")
             .agg(F.sum("kWh").alias("kwh"), F.count(F.lit(1)).alias("slots")))
 
