@@ -72,3 +72,16 @@ def test_late_and_conflicting_files(spark, scratch_dir, stored):
     if stored == "series":  # the third file reports one meter only
         written = spark.read.parquet(table).filter("batch = 2").select("id").distinct()
         assert written.collect() == [(slots.first().id,)]
+
+
+@pytest.mark.parametrize("stored", ["daily", "series"])
+def test_refresh_keeps_each_report_once_without_python(spark, scratch_dir, stored, capsys):
+    inbox, table, progress = (f"{scratch_dir}/{d}" for d in ("inbox", "table", "progress"))
+    for version in range(2):  # the second file repeats the first
+        land(inbox, f"B5D_1_2_20210310.{version}", LINE.format(1, 9, 1, 100) + "\n" + LINE.format(1, 9, 2, 200))
+    query = streams.start_refresh(spark, inbox, progress, **{stored: table})
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Python" not in plan and "InPySpark" not in plan
+    assert spark.read.format("statestore").load(progress).count() == 2
