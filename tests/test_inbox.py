@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import normalized
 from wattgrid.operators import impute, ingest, reconcile
@@ -85,3 +86,11 @@ def test_refresh_keeps_each_report_once_without_python(spark, scratch_dir, store
     plan = capsys.readouterr().out
     assert "StateStoreSave" in plan and "Python" not in plan and "InPySpark" not in plan
     assert spark.read.format("statestore").load(progress).count() == 2
+
+
+def test_grid_hours_of_meters_are_generated_in_several_tasks(spark):
+    slots = spark.range(40).selectExpr("cast(id % 20 AS string) AS id", "0 AS fl", "1.0D AS kWh",
+                                       "timestamp_ntz'2021-03-01 00:00:00' + make_dt_interval(id) AS dt")
+    hours = impute._explode_hours(impute._grid_bounds(impute.surviving_hours(slots)))
+    assert hours.select(F.spark_partition_id()).distinct().count() == 2
+    assert hours.count() == 20 * (20 * 24 + 1)

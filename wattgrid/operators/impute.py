@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wattgrid.functions.numbers import round_half_even
 from wattgrid.functions.times import hour_of_week, summer_flag
+from wattgrid.session import shuffle_partitions
 
 
 def times_by_hour(resolved: DataFrame) -> DataFrame:
@@ -71,7 +72,9 @@ def _grid_bounds(survivors: DataFrame) -> DataFrame:
 
 def _explode_hours(bounds: DataFrame) -> DataFrame:
     """Every whole hour from lo to hi per meter, generated day by day so a stray
-    far-future time cannot build one giant array."""
+    far-future time cannot build one giant array.  Meters are dealt out first, as each of
+    these few rows becomes thousands."""
+    bounds = bounds.repartition(shuffle_partitions(bounds.sparkSession))
     day = F.explode(F.sequence(F.col("lo").cast("date"), F.col("hi").cast("date")))
     days = bounds.select("*", day.alias("_day"))
     hour = F.explode(F.sequence(F.lit(0), F.lit(23)))
